@@ -59,9 +59,10 @@ def as_of_micros(as_of: datetime | str | None) -> int:
 
 def within_window(ts: str | Column, as_of, seconds: int, strict: bool = False) -> Column:
     """``ts >= as_of - seconds`` (or ``>`` when strict); no upper bound, as the dashboards ask."""
-    bound = as_of_micros(as_of) - seconds * 1_000_000
-    micros = F.unix_micros(_col(ts))
-    return micros > F.lit(bound) if strict else micros >= F.lit(bound)
+    # The bound folds to a literal, so on a typed snapshot the comparison reaches the Parquet scan.
+    bound = F.timestamp_micros(F.lit(as_of_micros(as_of) - seconds * 1_000_000))
+    ts = _col(ts)
+    return ts > bound if strict else ts >= bound
 
 
 def bucket_start(ts: str | Column, seconds: int) -> Column:
