@@ -245,3 +245,15 @@ def write_json_at(spark: SparkSession, base: str) -> DataFrame:
     path = new_run_dir(spark, "json_export") + "/orders_enriched"
     write_json(orders_enriched(read_shop(spark, base)), path)
     return spark.read.text(path).withColumnRenamed("value", "json")
+
+
+def latest_rows_at(spark: SparkSession, base: str) -> DataFrame:
+    """Newest version of every order, delete markers kept, columns as stored."""
+    return latest_rows(read_table(spark, base, "order_log"))
+
+
+def live_rows_at(spark: SparkSession, base: str) -> DataFrame:
+    """Current orders whose newest version is not a delete, columns as stored."""
+    from tidemark.operators.state import live_rows
+
+    return live_rows(read_table(spark, base, "order_log"))

@@ -43,3 +43,13 @@ COMPACT_SHOP_SNAPSHOT_SQL = " UNION ALL ".join(
         _table_stats("order_items", "order_item_log", [_money("unit_price", 10)]),
     ]
 )
+
+# Newest version of each order id, delete markers kept, columns as stored.
+LATEST_ROWS_SQL = """
+SELECT id, customer_id, status, total, region, created_at, updated_at, __op, __source_ts_ms, __deleted, __seq
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY __source_ts_ms DESC, __seq DESC) AS rn FROM order_log)
+WHERE rn = 1
+"""
+
+# Current orders whose newest version is not a delete.
+LIVE_ROWS_SQL = LATEST_ROWS_SQL + " AND __deleted = 'false'"
