@@ -20,16 +20,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (set locally only when unset)."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context_dir
     if root:
+        if not context_dir:
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a shared folder; jobs write their state there")
-    root = tempfile.mkdtemp(prefix="tidemark-")
-    spark.conf.set(CHECKPOINT_SETTING, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    # Spark adds a per-context sub-folder; later calls read it back, so return that.
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_root(spark: SparkSession, job: str) -> str:
