@@ -1,0 +1,107 @@
+"""A keyed state table for ``foreachBatch`` jobs, kept as versioned Parquet buckets.
+
+No table format with MERGE is assumed. The state is hash-partitioned into a
+fixed number of buckets by key. A micro-batch rewrites only the buckets its
+rows touch, into a folder named after the batch, and then appends one manifest
+row per rewritten bucket. Readers take, per bucket, the newest version listed
+in the manifest, so:
+
+* a reader never sees a half-written batch, and nothing being read is overwritten;
+* a batch replayed after a failure finds itself in the manifest and does
+  nothing, or, if it failed before publishing, rewrites its own unpublished
+  folder; either way the state is applied exactly once.
+
+Per batch the driver handles only bucket numbers and manifest rows (at most
+one per bucket); the data moves in Spark jobs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+MANIFEST_SCHEMA = StructType(
+    [
+        StructField("batch_id", LongType(), False),
+        StructField("bucket", IntegerType(), False),
+        StructField("path", StringType(), False),
+    ]
+)
+
+
+class KeyedState:
+    """Versioned, bucketed state of rows identified by ``keys`` under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _manifest(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        except Exception:  # nothing published yet
+            return None
+
+    def published(self, batch_id: int) -> bool:
+        m = self._manifest()
+        return m is not None and m.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def current_paths(self, buckets: Sequence[int] | None = None) -> list[str]:
+        """Newest published path of each bucket (optionally of some buckets only)."""
+        m = self._manifest()
+        if m is None:
+            return []
+        if buckets is not None:
+            m = m.where(F.col("bucket").isin(*buckets))
+        newest = m.groupBy("bucket").agg(F.max_by("path", "batch_id").alias("path"))
+        return [r.path for r in newest.collect()]
+
+    def read(self, schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current state (or the current rows of some buckets), empty when nothing is published."""
+        paths = self.current_paths(buckets)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def apply(
+        self,
+        batch_id: int,
+        incoming: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        schema: StructType,
+    ) -> tuple[DataFrame, DataFrame] | None:
+        """Merge ``incoming`` into the buckets it touches and publish them as version ``batch_id``.
+
+        ``merge(old_rows_of_touched_buckets, incoming)`` returns the full new
+        content of those buckets. Returns (old, new) contents of the touched
+        buckets, read back from storage, or None when the batch was already
+        published.
+        """
+        if self.published(batch_id):
+            return None
+        tagged = incoming.withColumn("_bucket", self.bucket_of())
+        touched = [r._bucket for r in tagged.select("_bucket").distinct().collect()]
+        if not touched:
+            return None
+        old = self.read(schema, touched)
+        new = merge(old, incoming).select(*schema.fieldNames())
+        out = f"{self.root}/batch={batch_id}"
+        new.withColumn("_bucket", self.bucket_of()).write.mode("overwrite").partitionBy("_bucket").parquet(out)
+        entries = [(batch_id, b, f"{out}/_bucket={b}") for b in touched]
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.manifest_path
+        )
+        written = self.spark.read.schema(schema).parquet(*(p for _, _, p in entries))
+        return old, written
