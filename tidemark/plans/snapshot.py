@@ -222,20 +222,33 @@ def decode_changes_at(spark: SparkSession, base: str) -> DataFrame:
     return decode_changes(read_table(spark, base, "order_log"))
 
 
+def snapshot_root(spark: SparkSession, base: str) -> str:
+    """Where the snapshots of the logs under ``base`` are published (one root per source folder)."""
+    return f"{job_root(spark, 'shop_snapshot')}/{hashlib.sha256(base.encode()).hexdigest()[:16]}"
+
+
+def published_or_compacted(spark: SparkSession, base: str) -> Shop:
+    """The newest published snapshot of ``base``; the logs are compacted first only if none exists.
+
+    Readers never recompute the state: a separate run of
+    :func:`compact_shop_snapshot` publishes newer versions as the logs grow.
+    """
+    root = snapshot_root(spark, base)
+    if not _published_versions(spark, f"{root}/_manifest"):
+        compact_shop_snapshot(spark, read_shop_logs(spark, base), root)
+    return read_snapshot(spark, root)
+
+
 def compact_shop_snapshot_at(spark: SparkSession, base: str) -> DataFrame:
-    return compact_shop_snapshot(spark, read_shop_logs(spark, base), job_root(spark, "shop_snapshot"))
+    return compact_shop_snapshot(spark, read_shop_logs(spark, base), snapshot_root(spark, base))
 
 
 def publish_dashboard_views_at(spark: SparkSession, base: str) -> DataFrame:
-    root = job_root(spark, "shop_snapshot")
-    compact_shop_snapshot(spark, read_shop_logs(spark, base), root)
-    return publish_dashboard_views(spark, read_snapshot(spark, root), read_campaigns(spark, base))
+    return publish_dashboard_views(spark, published_or_compacted(spark, base), read_campaigns(spark, base))
 
 
 def dashboard_refresh_at(spark: SparkSession, base: str) -> DataFrame:
-    root = job_root(spark, "shop_snapshot")
-    compact_shop_snapshot(spark, read_shop_logs(spark, base), root)
-    return dashboard_refresh(read_snapshot(spark, root))
+    return dashboard_refresh(published_or_compacted(spark, base))
 
 
 def write_json_at(spark: SparkSession, base: str) -> DataFrame:
