@@ -3,7 +3,7 @@
 A side is broadcast only after its row count is measured and found under a
 bound; otherwise the join is left to the planner (sort-merge, or a broadcast
 chosen by adaptive execution from runtime statistics). Measuring costs one
-small job on the already-reduced side, which is cheap for the reference and
+small job on the already-reduced side, which is cheap for the lookup and
 dimension tables these helpers are meant for.
 """
 
