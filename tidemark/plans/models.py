@@ -155,7 +155,7 @@ def campaign_days(campaigns: DataFrame) -> DataFrame:
 def attributed_lines(shop: Shop, campaigns: DataFrame) -> DataFrame:
     """:func:`order_lines` plus the winning campaign's attributes (DECIMAL money)."""
     winners = campaign_days(campaigns).join(
-        F.broadcast(
+        broadcast_if_small(
             campaigns.select(
                 F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name"),
                 F.col("channel").alias("campaign_channel"), F.col("region").alias("campaign_region"),
