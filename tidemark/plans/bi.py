@@ -170,12 +170,33 @@ def region_scorecard(shop: Shop) -> DataFrame:
 
 
 def latest_order_headers(shop: Shop) -> DataFrame:
-    """The 25 newest orders of the fact, one header row each."""
-    headers = order_lines(shop).select(
-        "order_id", "order_status", "order_region", F.col("order_total_eur").cast("double").alias("order_total_eur"),
-        "order_created_at", "customer_name", "customer_country",
-    ).distinct()
-    return headers.orderBy(F.col("order_created_at").desc_nulls_last(), F.col("order_id").asc()).limit(25)
+    """The 25 newest orders of the fact, one header row each.
+
+    Every header column depends on the order alone, so the distinct headers of
+    the fact are the live orders that have a live line. The 25 newest are picked
+    first (a top-k per partition, then a merge) and only those are joined to
+    their customer; the line fact itself is never materialised.
+    """
+    live = shop.live()
+    with_lines = live.orders.join(live.order_items.select(F.col("order_id").alias("id")), "id", "left_semi")
+    newest = (
+        with_lines.orderBy(F.col("created_at").desc_nulls_last(), F.col("id").asc())
+        .limit(25)
+        .select(
+            F.col("id").alias("order_id"), F.col("status").alias("order_status"),
+            F.col("region").alias("order_region"), F.col("total").cast("double").alias("order_total_eur"),
+            F.col("created_at").alias("order_created_at"), "customer_id",
+        )
+    )
+    customers = live.customers.select(
+        F.col("id").alias("customer_id"), F.col("name").alias("customer_name"),
+        F.col("country").alias("customer_country"),
+    )
+    return (
+        newest.join(customers, "customer_id", "left")
+        .drop("customer_id")
+        .orderBy(F.col("order_created_at").desc_nulls_last(), F.col("order_id").asc())
+    )
 
 
 def revenue_by_campaign(shop: Shop, campaigns: DataFrame) -> DataFrame:

@@ -65,6 +65,10 @@ def append_changes(spark: SparkSession, rows: DataFrame, root: str, batch_id: in
         path = f"{root}/{target}"
         seen = _existing(spark, path, batch_id)
         if seen is not None:
+            # Only offsets at or above the batch's lowest can repeat one of its records; the
+            # bound reaches the Parquet scan, so older row groups of the replica are skipped.
+            low = part.agg(F.min("kafka_offset")).first()[0]
+            seen = seen.where(F.col("kafka_offset") >= F.lit(low))
             typed = typed.join(seen, list(RECORD_ID), "left_anti")
         typed.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return targets
