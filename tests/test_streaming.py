@@ -59,3 +59,24 @@ def test_restart_from_checkpoint(spark, scratch_dir):
     assert rows_of_spark(job.current_metrics()) == rows_of_spark(_batch_metrics(log, 300))
     # A replayed batch id changes nothing.
     assert job.orders.published(0)
+
+
+def test_lineage_stream_reports_each_topic_once(spark, scratch_dir):
+    from tidemark.plans import lineage
+    from tidemark.streaming.lineage_stream import run_lineage_stream
+
+    base = data_dir("0.01")
+    records = read_table(spark, base, "cdc_records")
+    connectors = read_table(spark, base, "connectors")
+    landing = os.path.join(scratch_dir, "lineage-landing")
+    work = os.path.join(scratch_dir, "lineage-work")
+    records.repartition(4, "kafka_offset").write.parquet(os.path.join(landing, "a"))
+    run_lineage_stream(spark, os.path.join(landing, "*"), connectors, work, max_files=1)
+    # Redelivered records in a later drop must not report a topic again.
+    records.repartition(2).write.parquet(os.path.join(landing, "b"))
+    job = run_lineage_stream(spark, os.path.join(landing, "*"), connectors, work, max_files=1)
+    cols = ["connector", "topic", "event_type", "job_name", "run_id", "input_dataset", "output_dataset", "field_count"]
+    streamed = job.events().select(*cols)
+    batch = lineage.lineage_events_at(spark, base).select(*cols)
+    assert streamed.count() == batch.count()
+    assert rows_of_spark(streamed) == rows_of_spark(batch)
