@@ -58,3 +58,21 @@ def test_insert_if_absent_keeps_target_and_first_newcomer(spark):
     incoming = spark.createDataFrame([(2, "b@x", 5), (3, "b@x", 4), (4, "a@x", 1)], "id long, email string, __seq long")
     got = sorted(tuple(r) for r in m.insert_if_absent(target, incoming, "email").select("id", "email").collect())
     assert got == [(1, "a@x"), (3, "b@x")]
+
+
+def test_repricing_rounds_half_up_and_keeps_unlisted(spark):
+    from decimal import Decimal
+
+    # Made-up live products: (id, price); one price did not decode.
+    products = spark.createDataFrame(
+        [(1, Decimal("1.00")), (2, Decimal("19.99")), (3, None), (4, Decimal("2.50"))],
+        "id long, price decimal(10,2)",
+    )
+    factors = spark.createDataFrame([(1, 10.005), (3, 1.5), (4, 0.333)], "product_id long, factor double")
+    got = {r.product_id: (r.old_price, r.new_price) for r in m.apply_repricing(products, factors).collect()}
+    assert got == {
+        1: (Decimal("1.00"), Decimal("10.01")),
+        2: (Decimal("19.99"), Decimal("19.99")),
+        3: (None, None),
+        4: (Decimal("2.50"), Decimal("0.83")),
+    }

@@ -244,7 +244,10 @@ def compact_shop_snapshot_at(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_dashboard_views_at(spark: SparkSession, base: str) -> DataFrame:
-    return publish_dashboard_views(spark, published_or_compacted(spark, base), read_campaigns(spark, base))
+    """Publish the views over the logs as read once (undecodable values NULL, as the models define)."""
+    from tidemark.plans.shop import read_shop
+
+    return publish_dashboard_views(spark, read_shop(spark, base), read_campaigns(spark, base))
 
 
 def dashboard_refresh_at(spark: SparkSession, base: str) -> DataFrame:
