@@ -18,7 +18,7 @@ Means are exact and rounded half-up.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +30,30 @@ from tidemark.sources.workspace import new_run_dir
 MONEY = "decimal(38,2)"
 
 
-@dataclass(frozen=True)
+TABLES = ("users", "products", "orders", "order_items", "shipments")
+
+
 class Replica:
-    """Current rows of the five replicated tables."""
+    """Current rows of the five replicated tables, each built on first use."""
+
+    def __init__(self, load: Callable[[str], DataFrame]):
+        self._load = load
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._load(name)
+        return self._tables[name]
 
-    users: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
-    shipments: DataFrame
+    users = property(lambda self: self.table("users"))
+    products = property(lambda self: self.table("products"))
+    orders = property(lambda self: self.table("orders"))
+    order_items = property(lambda self: self.table("order_items"))
+    shipments = property(lambda self: self.table("shipments"))
 
 
 def replica_from_records(records: DataFrame) -> Replica:
-    return Replica(*(current_table(records, t) for t in ("users", "products", "orders", "order_items", "shipments")))
+    return Replica(lambda t: current_table(records, t))
 
 
 def _utc_day(ts: str):
@@ -145,10 +156,9 @@ def refresh_marts(spark: SparkSession, records: DataFrame, out_dir: str) -> Data
     recomputes from the written tables, not from the raw records.
     """
     state = replica_from_records(records)
-    names = ("users", "products", "orders", "order_items", "shipments")
-    for name in names:
-        getattr(state, name).write.mode("overwrite").parquet(f"{out_dir}/state/{name}")
-    r = Replica(*(spark.read.parquet(f"{out_dir}/state/{n}") for n in names))
+    for name in TABLES:
+        state.table(name).write.mode("overwrite").parquet(f"{out_dir}/state/{name}")
+    r = Replica(lambda t: spark.read.parquet(f"{out_dir}/state/{t}"))
     marts = {
         "customer_360": customer_360(r),
         "product_performance": product_performance(r),
