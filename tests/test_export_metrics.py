@@ -18,7 +18,7 @@ def test_json_lines_round_trip(spark, scratch_dir):
     snapshot.write_json(fact, path)
     lines = spark.read.text(path)
     assert lines.count() == fact.count()
-    back = spark.read.schema(fact.schema).json(path)
+    back = spark.read.schema(fact.schema).option("timestampFormat", snapshot.JSON_TIMESTAMP_FORMAT).json(path)
     assert rows_of_spark(back) == rows_of_spark(fact)
 
 

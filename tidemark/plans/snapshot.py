@@ -210,9 +210,13 @@ def dashboard_refresh(shop: Shop, customer_log: DataFrame | None = None) -> Data
     return out
 
 
+# ISO-8601 with microseconds and offset: the default JSON format keeps only milliseconds.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_json(df: DataFrame, path: str) -> None:
-    """Write any result as JSON lines, one object per row."""
-    df.write.mode("overwrite").json(path)
+    """Write any result as JSON lines, one object per row, timestamps to the microsecond."""
+    df.write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
 # -- entry points over a data folder ------------------------------------------------------
