@@ -76,3 +76,22 @@ def test_repricing_rounds_half_up_and_keeps_unlisted(spark):
         3: (None, None),
         4: (Decimal("2.50"), Decimal("0.83")),
     }
+
+
+def test_status_transitions_across_chunks_match_a_loop(spark):
+    rng = random.Random(11)
+    statuses = ["pending", "processing", "shipped", "delivered", "cancelled"]
+    # Made-up versions of three orders, with many versions each spread over many chunks.
+    rows, seq = [], 0
+    for _ in range(400):
+        seq += 1
+        rows.append((rng.randint(1, 3), rng.choice(statuses), rng.randint(0, 20_000), seq))
+    log = spark.createDataFrame(rows, "id long, status string, __source_ts_ms long, __seq long")
+    got = {(r.from_status, r.to_status): r.transitions for r in m.status_transitions(log, chunk_ms=701).collect()}
+    want = {}
+    for oid in (1, 2, 3):
+        history = [s for i, s, ts, q in sorted(rows, key=lambda x: (x[2], x[3])) if i == oid]
+        for a, b in zip(history, history[1:]):
+            if a != b:
+                want[(a, b)] = want.get((a, b), 0) + 1
+    assert got == want

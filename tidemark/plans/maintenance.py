@@ -23,8 +23,8 @@ ALLOWED_TRANSITIONS = (
     ("pending", "cancelled"),
     ("processing", "cancelled"),
 )
-# Running stock is computed in chunks of this many milliseconds of commit time.
-STOCK_CHUNK_MS = 3_600_000
+# Per-key histories (stock, status) are processed in chunks of this many milliseconds of commit time.
+HISTORY_CHUNK_MS = 3_600_000
 
 
 def first_per_key(incoming: DataFrame, key: str, seq: str = "__seq") -> DataFrame:
@@ -71,7 +71,7 @@ def reconcile_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     return out.select("order_id", "header_total", "line_total", gap.alias("gap"), (gap == 0).alias("matches"))
 
 
-def inventory_levels(product_log: DataFrame, order_item_log: DataFrame, chunk_ms: int = STOCK_CHUNK_MS) -> DataFrame:
+def inventory_levels(product_log: DataFrame, order_item_log: DataFrame, chunk_ms: int = HISTORY_CHUNK_MS) -> DataFrame:
     """Stock of each product after each sale line, never below zero at any step.
 
     Opening stock is the inventory of the product's first captured row. Sales
@@ -113,18 +113,32 @@ def inventory_levels(product_log: DataFrame, order_item_log: DataFrame, chunk_ms
     return joined.select("product_id", "line_seq", stock.cast("long").alias("stock_after"))
 
 
-def status_transitions(order_log: DataFrame) -> DataFrame:
+def status_transitions(order_log: DataFrame, chunk_ms: int = HISTORY_CHUNK_MS) -> DataFrame:
     """Observed status changes per (from, to) with whether the flow allows them.
 
     Each order's versions (one per stream offset) are read in (commit time,
     offset) order; a transition is a version whose status differs from the
-    previous one. An order has a handful of versions, so the per-order window
-    stays small.
+    previous one. Versions are windowed per (order, chunk of commit time), and
+    the first version of a chunk takes its predecessor from a small table of
+    each chunk's last status, so an order with an enormous history is still
+    spread over many tasks.
     """
-    versions = order_log.dropDuplicates(["__seq"]).select("id", "status", "__source_ts_ms", "__seq")
-    w = Window.partitionBy("id").orderBy("__source_ts_ms", "__seq")
-    steps = versions.withColumn("from_status", F.lag("status").over(w)).where(
-        F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status"))
+    versions = (
+        order_log.dropDuplicates(["__seq"])
+        .select("id", "status", "__source_ts_ms", "__seq")
+        .withColumn("chunk", F.floor(F.col("__source_ts_ms") / F.lit(chunk_ms)))
+    )
+    local = Window.partitionBy("id", "chunk").orderBy("__source_ts_ms", "__seq")
+    versions = versions.withColumn("_prev", F.lag("status").over(local))
+    chunks = versions.groupBy("id", "chunk").agg(
+        F.max_by("status", F.struct("__source_ts_ms", "__seq")).alias("_last")
+    )
+    previous_chunk = Window.partitionBy("id").orderBy("chunk")
+    carried = chunks.withColumn("_carried", F.lag("_last").over(previous_chunk)).select("id", "chunk", "_carried")
+    steps = (
+        versions.join(carried, ["id", "chunk"])
+        .withColumn("from_status", F.coalesce(F.col("_prev"), F.col("_carried")))
+        .where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status")))
     )
     allowed = F.lit(False)
     for a, b in ALLOWED_TRANSITIONS:
