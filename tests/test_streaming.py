@@ -80,3 +80,19 @@ def test_lineage_stream_reports_each_topic_once(spark, scratch_dir):
     batch = lineage.lineage_events_at(spark, base).select(*cols)
     assert streamed.count() == batch.count()
     assert rows_of_spark(streamed) == rows_of_spark(batch)
+
+
+def test_manifest_epochs_keep_results(spark, scratch_dir, monkeypatch):
+    from tidemark.streaming import keyed_state
+
+    monkeypatch.setattr(keyed_state, "EPOCH_BATCHES", 2)
+    log = read_table(spark, data_dir("0.01"), "order_log")
+    landing = os.path.join(scratch_dir, "epoch-landing")
+    work = os.path.join(scratch_dir, "epoch-work")
+    log.where(F.col("__seq") % 3 == 0).repartition(3).write.parquet(os.path.join(landing, "a"))
+    run_order_stream(spark, os.path.join(landing, "*"), work, bucket_seconds=60, max_files=1)
+    log.where(F.col("__seq") % 3 != 0).repartition(4).write.parquet(os.path.join(landing, "b"))
+    job = run_order_stream(spark, os.path.join(landing, "*"), work, bucket_seconds=60, max_files=1)
+    assert os.path.isdir(os.path.join(work, "state", "orders", "_manifest_base", "epoch=2"))
+    assert rows_of_spark(job.current_orders()) == rows_of_spark(_batch_orders(log))
+    assert rows_of_spark(job.current_metrics()) == rows_of_spark(_batch_metrics(log, 60))

@@ -13,6 +13,11 @@ in the manifest, so:
 
 Per batch the driver handles only bucket numbers and manifest rows (at most
 one per bucket); the data moves in Spark jobs.
+
+The manifest grows by one small file per batch, so it is kept in epochs of
+:data:`EPOCH_BATCHES` batches. When an epoch ends, its rows are folded into a
+base table holding the newest path of every bucket. A batch therefore reads
+one base and the files of its own epoch, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -23,6 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+# Batches per manifest epoch.
+EPOCH_BATCHES = 100
+
 MANIFEST_SCHEMA = StructType(
     [
         StructField("batch_id", LongType(), False),
@@ -48,29 +56,66 @@ class KeyedState:
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
-    def _manifest(self) -> DataFrame | None:
+    def _read_manifest(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception:  # nothing published yet
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+        except Exception:  # nothing published there yet
             return None
 
+    @staticmethod
+    def _newest_per_bucket(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("bucket").agg(
+            F.max("batch_id").alias("batch_id"), F.max_by("path", "batch_id").alias("path")
+        ).select("batch_id", "bucket", "path")
+
+    def _epoch_rows(self, epoch: int) -> DataFrame | None:
+        return self._read_manifest(f"{self.manifest_path}/epoch={epoch}")
+
+    def _base(self, epoch: int) -> DataFrame | None:
+        """Newest path per bucket as of the end of ``epoch`` (built and stored on first need)."""
+        if epoch < 0:
+            return None
+        path = f"{self.root}/_manifest_base/epoch={epoch}"
+        stored = self._read_manifest(path)
+        if stored is not None:
+            return stored
+        parts = [d for d in (self._base(epoch - 1), self._epoch_rows(epoch)) if d is not None]
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        self._newest_per_bucket(rows).coalesce(1).write.mode("overwrite").parquet(path)
+        return self._read_manifest(path)
+
+    def _manifest_before(self, batch_id: int) -> DataFrame | None:
+        """Manifest rows that matter before ``batch_id``: the previous epoch's base and this epoch's rows."""
+        epoch = batch_id // EPOCH_BATCHES
+        parts = [self._base(epoch - 1)]
+        current = self._epoch_rows(epoch)
+        parts.append(current.where(F.col("batch_id") < batch_id) if current is not None else None)
+        parts = [p for p in parts if p is not None]
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
     def published(self, batch_id: int) -> bool:
-        m = self._manifest()
-        return m is not None and m.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        rows = self._epoch_rows(batch_id // EPOCH_BATCHES)
+        return rows is not None and rows.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def current_paths(self, buckets: Sequence[int] | None = None) -> list[str]:
-        """Newest published path of each bucket (optionally of some buckets only)."""
-        m = self._manifest()
+    def current_paths(self, buckets: Sequence[int] | None = None, before_batch: int | None = None) -> list[str]:
+        """Newest published path of each bucket (optionally of some buckets, as seen by a batch)."""
+        m = self._manifest_before(before_batch) if before_batch is not None else self._read_manifest(
+            self.manifest_path
+        )
         if m is None:
             return []
         if buckets is not None:
             m = m.where(F.col("bucket").isin(*buckets))
-        newest = m.groupBy("bucket").agg(F.max_by("path", "batch_id").alias("path"))
-        return [r.path for r in newest.collect()]
+        return [r.path for r in self._newest_per_bucket(m).collect()]
 
-    def read(self, schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+    def read(self, schema: StructType, buckets: Sequence[int] | None = None,
+             before_batch: int | None = None) -> DataFrame:
         """The current state (or the current rows of some buckets), empty when nothing is published."""
-        paths = self.current_paths(buckets)
+        paths = self.current_paths(buckets, before_batch)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -95,13 +140,16 @@ class KeyedState:
         touched = [r._bucket for r in tagged.select("_bucket").distinct().collect()]
         if not touched:
             return None
-        old = self.read(schema, touched)
+        old = self.read(schema, touched, before_batch=batch_id)
         new = merge(old, incoming).select(*schema.fieldNames())
         out = f"{self.root}/batch={batch_id}"
         new.withColumn("_bucket", self.bucket_of()).write.mode("overwrite").partitionBy("_bucket").parquet(out)
         entries = [(batch_id, b, f"{out}/_bucket={b}") for b in touched]
+        epoch = batch_id // EPOCH_BATCHES
         self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.manifest_path
+            f"{self.manifest_path}/epoch={epoch}"
         )
+        if batch_id % EPOCH_BATCHES == EPOCH_BATCHES - 1:
+            self._base(epoch)
         written = self.spark.read.schema(schema).parquet(*(p for _, _, p in entries))
         return old, written
