@@ -15,7 +15,8 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
 def data_dir(sf: str = "0.01") -> str:
-    return os.path.join(DATA_ROOT, f"sf{sf}")
+    """A scale-factor folder (``0.01``), or the small table set with nulls and repeats (``odd``)."""
+    return os.path.join(DATA_ROOT, "odd" if sf == "odd" else f"sf{sf}")
 
 
 @pytest.fixture(scope="session")

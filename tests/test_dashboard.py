@@ -28,7 +28,7 @@ CASES = [
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, name, statement, sf):
-    base = data_dir(sf) if sf != "odd" else data_dir("0.01").replace("sf0.01", "odd")
+    base = data_dir(sf)
     df = getattr(q, f"{name}_at")(spark, base)
     assert_same_rows(df, statement, base)
 

@@ -21,7 +21,7 @@ CASES = [
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
 @pytest.mark.parametrize("fn,statement", CASES, ids=[x[0].__name__ for x in CASES])
 def test_matches_sql(spark, fn, statement, sf):
-    base = data_dir("0.01") if sf == "0.01" else data_dir("0.01").replace("sf0.01", "odd")
+    base = data_dir(sf)
     assert_same_rows(fn(spark, base), statement, base)
 
 

@@ -19,7 +19,7 @@ def test_decode_changes_matches_sql(spark):
 
 
 def test_compact_snapshot_counts_and_rerun(spark, scratch_dir):
-    base = data_dir("odd").replace("sfodd", "odd")
+    base = data_dir("odd")
     root = os.path.join(scratch_dir, "snap-odd")
     logs = snapshot.read_shop_logs(spark, base)
     first = snapshot.compact_shop_snapshot(spark, logs, root)

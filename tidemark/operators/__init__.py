@@ -1,0 +1 @@
+"""Reusable table operators: newest version per key, size-checked joins, graph walks."""

@@ -1,0 +1 @@
+"""The queries and batch jobs, one module per subject, each with a sibling module of plain SQL."""

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import mean_half_up_decimal
-from tidemark.sources.records import current_table, read_records
+from tidemark.sources.records import SOURCE_PREFIX, current_table, read_records, schemas_by_topic
 from tidemark.sources.workspace import new_run_dir
 
 MONEY = "decimal(38,2)"
@@ -53,7 +53,16 @@ class Replica:
 
 
 def replica_from_records(records: DataFrame) -> Replica:
-    return Replica(lambda t: current_table(records, t))
+    """Replicated tables from the capture connector's records; the schema versions of all
+    topics are fetched once, on first use."""
+    known: dict[str, dict[str, list[str]]] = {}
+
+    def load(table: str) -> DataFrame:
+        if "topics" not in known:
+            known["topics"] = schemas_by_topic(records)
+        return current_table(records, table, schemas=known["topics"].get(SOURCE_PREFIX + table, []))
+
+    return Replica(load)
 
 
 def _utc_day(ts: str):

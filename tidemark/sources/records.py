@@ -198,15 +198,32 @@ def typed_image(image_json: Column, fields: list[dict]) -> Column:
 
 
 def carried_schemas(records: DataFrame) -> list[str]:
-    """Distinct value schemas of a set of records (a handful of versions per topic)."""
-    return [r.value_schema for r in records.where(F.col("value_schema").isNotNull()).select("value_schema").distinct().collect()]
+    """Distinct value schemas of a set of records (a handful of versions per topic), in a stable order."""
+    rows = records.where(F.col("value_schema").isNotNull()).select("value_schema").distinct().collect()
+    return sorted(r.value_schema for r in rows)
 
 
-def replicated_changes(records: DataFrame, table: str, connector: str = SOURCE_CONNECTOR, topic: str | None = None) -> DataFrame:
-    """Typed change rows of one replicated table: row image columns plus capture metadata."""
+def schemas_by_topic(records: DataFrame, connector: str = SOURCE_CONNECTOR) -> dict[str, list[str]]:
+    """Distinct value schemas of every topic a connector saw, in one small job."""
+    rows = (
+        records.where((F.col("connector") == connector) & F.col("value_schema").isNotNull())
+        .select("topic", "value_schema").distinct().collect()
+    )
+    out: dict[str, list[str]] = {}
+    for r in rows:
+        out.setdefault(r.topic, []).append(r.value_schema)
+    return out
+
+
+def replicated_changes(records: DataFrame, table: str, connector: str = SOURCE_CONNECTOR, topic: str | None = None,
+                       schemas: list[str] | None = None) -> DataFrame:
+    """Typed change rows of one replicated table: row image columns plus capture metadata.
+
+    ``schemas`` are the topic's carried schema versions when already known.
+    """
     topic = topic or SOURCE_PREFIX + table
     seen = distinct_records(records.where((F.col("connector") == connector) & (F.col("topic") == topic)))
-    fields = union_image_fields(carried_schemas(seen))
+    fields = union_image_fields(sorted(schemas) if schemas is not None else carried_schemas(seen))
     rows = unwrap(seen)
     return rows.select(
         typed_image(F.col("image_json"), fields).alias("_row"),
@@ -214,9 +231,10 @@ def replicated_changes(records: DataFrame, table: str, connector: str = SOURCE_C
     ).select("_row.*", "op", "source_ts_ms", "deleted", "kafka_partition", "kafka_offset")
 
 
-def current_table(records: DataFrame, table: str, connector: str = SOURCE_CONNECTOR) -> DataFrame:
+def current_table(records: DataFrame, table: str, connector: str = SOURCE_CONNECTOR,
+                  schemas: list[str] | None = None) -> DataFrame:
     """Current rows of a replicated table: newest per key by source time then offset, deletes removed."""
-    changes = replicated_changes(records, table, connector)
+    changes = replicated_changes(records, table, connector, schemas=schemas)
     newest = latest_rows(changes, [PRIMARY_KEYS[table]], "source_ts_ms", "kafka_offset")
     return newest.where(F.col("op") != "d").drop("op", "source_ts_ms", "deleted", "kafka_partition", "kafka_offset")
 

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep state tables and replicas current."""
