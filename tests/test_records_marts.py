@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 from decimal import Decimal
 
 import pytest
@@ -59,3 +60,23 @@ def test_route_topics_is_anchored(spark):
     got = {r.topic: r.target for r in records.route_topics(df).collect()}
     assert got == {"staging.public.users": "users", "x.staging.public.users": "x.staging.public.users",
                    "stagingXpublic.users": "stagingXpublic.users"}
+
+
+def test_kafka_rows_map_to_records(spark):
+    import datetime as dt
+
+    # Made-up Kafka rows: one Connect JSON value with its schema, and one tombstone.
+    value = json.dumps({"schema": {"type": "struct", "fields": [{"field": "id", "type": "int64"}]},
+                        "payload": {"before": None, "after": {"id": 7}, "op": "c", "source": {"ts_ms": 5}}})
+    rows = spark.createDataFrame(
+        [("shopdb.public.users", 0, 10, b'{"id": 7}', value.encode(), dt.datetime(2026, 1, 1)),
+         ("shopdb.public.users", 0, 11, b'{"id": 7}', None, dt.datetime(2026, 1, 1))],
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp",
+    )
+    recs = records.records_from_kafka_rows(rows, "shop-cdc-source").orderBy("kafka_offset").collect()
+    assert recs[0].record_key == '{"id": 7}'
+    assert json.loads(recs[0].record_value)["after"] == {"id": 7}
+    assert json.loads(recs[0].value_schema)["fields"][0]["field"] == "id"
+    assert recs[1].record_value is None and recs[1].value_schema is None
+    changes = records.unwrap(spark.createDataFrame(recs)).collect()
+    assert [(c.op, c.source_ts_ms) for c in changes] == [("c", 5)]

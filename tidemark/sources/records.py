@@ -252,3 +252,41 @@ def unwrap_envelope_at(spark: SparkSession, base: str) -> DataFrame:
 
 def route_topics_at(spark: SparkSession, base: str) -> DataFrame:
     return route_topics(read_records(spark, base))
+
+
+# -- Kafka ----------------------------------------------------------------------------------
+
+# A value written by the Connect JSON converter with schemas enabled.
+CONNECT_JSON = T.StructType([T.StructField("schema", T.StringType()), T.StructField("payload", T.StringType())])
+
+
+def records_from_kafka_rows(kafka_rows: DataFrame, connector: str) -> DataFrame:
+    """Map rows of Spark's Kafka source (topic, partition, offset, key, value, timestamp) to records.
+
+    Values are Connect JSON with an embedded schema (``{schema, payload}``): the
+    payload becomes ``record_value`` and the schema ``value_schema``. A NULL
+    value (a tombstone) stays NULL. Works on batch and streaming DataFrames.
+    """
+    value = F.col("value").cast("string")
+    env = F.from_json(value, CONNECT_JSON)
+    return kafka_rows.select(
+        F.lit(connector).alias("connector"), "topic",
+        F.col("partition").cast("int").alias("kafka_partition"), F.col("offset").cast("long").alias("kafka_offset"),
+        F.col("key").cast("string").alias("record_key"),
+        F.when(value.isNotNull(), F.coalesce(env["payload"], value)).alias("record_value"),
+        env["schema"].alias("value_schema"),
+        F.col("timestamp").alias("record_ts"),
+    )
+
+
+def kafka_record_stream(spark: SparkSession, bootstrap_servers: str, topic_pattern: str, connector: str,
+                        starting_offsets: str = "earliest") -> DataFrame:
+    """Connector records read as a stream from Kafka (needs the Spark Kafka connector on the classpath)."""
+    rows = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribePattern", topic_pattern)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return records_from_kafka_rows(rows, connector)
