@@ -154,17 +154,14 @@ def campaign_days(campaigns: DataFrame) -> DataFrame:
 
 def attributed_lines(shop: Shop, campaigns: DataFrame) -> DataFrame:
     """:func:`order_lines` plus the winning campaign's attributes (DECIMAL money)."""
-    winners = campaign_days(campaigns).join(
-        broadcast_if_small(
-            campaigns.select(
-                F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name"),
-                F.col("channel").alias("campaign_channel"), F.col("region").alias("campaign_region"),
-                F.col("budget_eur").alias("campaign_budget_eur"),
-                F.col("start_date").alias("campaign_start_date"), F.col("end_date").alias("campaign_end_date"),
-            )
-        ),
-        "campaign_id",
-    )
+    # One size check, on the joined winners; the inner join is left to adaptive execution.
+    details = campaigns.select(
+        F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name"),
+        F.col("channel").alias("campaign_channel"), F.col("region").alias("campaign_region"),
+        F.col("budget_eur").alias("campaign_budget_eur"),
+        F.col("start_date").alias("campaign_start_date"), F.col("end_date").alias("campaign_end_date"),
+    )
+    winners = campaign_days(campaigns).join(details, "campaign_id")
     winners = broadcast_if_small(winners)
     lines = order_lines(shop).withColumn("_match_region", F.split_part(F.col("order_region"), F.lit("-"), F.lit(1)))
     joined = lines.join(
