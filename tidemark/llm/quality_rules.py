@@ -211,7 +211,9 @@ def learn_rules(
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> list[Rule]:
     """Rules from the labelled documents, where quality 0 is bad; rows that fail the base rules teach nothing new."""
-    sample = measure(labelled_sample(docs, labels, "quality"))
+    shared_root(docs.sparkSession)
+    # The checkpoint keeps the measures of the sample from being computed for all documents before the join.
+    sample = measure(labelled_sample(docs, labels, "quality").checkpoint())
     return learn_rules(sample.where(~base_failed(F.col("measures"))).withColumn("bad", 1 - F.col("label")))
 
 
