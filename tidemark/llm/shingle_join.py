@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +40,6 @@ from tidemark.sources.workspace import new_run_dir
 SHINGLE = 5
 # A chance partner is compared in full, which costs about as much as indexing this many keys.
 PARTNER_COST = 48
-MAX_KNOWN_WORDS = 500_000
 _M1, _M2, _M3 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,33 +50,65 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bound."""
-
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh64_intdigest
-
-        if len(self) >= MAX_KNOWN_WORDS:
-            self.clear()
-        self[word] = value = xxh64_intdigest(word)
-        return value
+class Shingler:
+    """Shingle sets of many texts at once, straight from their UTF-8 bytes.
 
+    A word's hash is a polynomial of its bytes, read off running sums over the
+    whole block of texts.
+    """
 
-def shingle_set(text: str | None, known: WordHashes) -> np.ndarray:
-    """Sorted hashes of the text's distinct shingles: A-Z lower-cased words between ASCII white space.
+    def __init__(self) -> None:
+        self.bytes = mix(np.arange(1, 257, dtype=np.uint64) * _M3)
+        self.bytes[65:91] = self.bytes[97:123]  # A-Z count as a-z
+        self.space = np.zeros(256, bool)
+        self.space[[32, *range(9, 14)]] = True
+        self.places = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
+        self._grow(1 << 20)
+
+    def _grow(self, size: int) -> None:
+        factor = 0x9E3779B97F4A7C1B
+        self.powers, self.inverses = (
+            np.multiply.accumulate(np.full(size, x, np.uint64)) for x in (factor, pow(factor, -1, 1 << 64))
+        )
 
-    A text with fewer words than a shingle has one shingle of all its words; a
-    null text or one without words has none.
-    """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.array([known[w] for w in words], np.uint64)
-    width = min(SHINGLE, len(words))
-    total = np.full(len(words) - width + 1, width, np.uint64)
-    for i in range(width):
-        total = mix(total * _M3 + hashes[i : len(words) - width + 1 + i])
-    return np.unique(total)
+    def sets(self, texts: pa.Array, block: int = 256) -> Iterator[np.ndarray]:
+        """For each text the sorted hashes of its distinct shingles.
+
+        Words stand between ASCII white space. A text with fewer words than a
+        shingle has one shingle of them all; a null text or one without words
+        has none.
+        """
+        for at in range(0, len(texts), block):
+            yield from self._block(pc.fill_null(texts.slice(at, block), "").cast(pa.large_string()))
+
+    def _block(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        _, offsets, data = texts.buffers()
+        ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+        ends = ends - ends[0]
+        if len(data) > len(self.powers):
+            self._grow(2 * len(data))
+        letter = ~self.space[data]
+        begins, stops = letter.copy(), letter.copy()
+        begins[1:] &= ~letter[:-1]
+        stops[:-1] &= ~letter[1:]
+        filled = ends[1:] > ends[:-1]
+        begins[ends[:-1][filled]] = letter[ends[:-1][filled]]  # texts stand next to each other in the block
+        stops[ends[1:][filled] - 1] = letter[ends[1:][filled] - 1]
+        starts, stops = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.bytes[data] * self.powers[: len(data)], dtype=np.uint64)])
+        words = mix((sums[stops] - sums[starts]) * self.inverses[starts])
+        shingles = np.zeros(max(len(words) - SHINGLE + 1, 0), np.uint64)
+        for i in range(SHINGLE):
+            shingles += words[i : len(shingles) + i] * self.places[i]
+        shingles = mix(shingles)
+        first = np.searchsorted(starts, ends)
+        for low, high in zip(first[:-1], first[1:]):
+            if high - low >= SHINGLE:
+                yield np.unique(shingles[low : high - SHINGLE + 1])
+            else:
+                some = words[low:high] * self.places[: high - low]
+                yield mix(np.sum(some, dtype=np.uint64, keepdims=True) + np.uint64(high - low))[: high - low]
 
 
 class Bands:
@@ -137,26 +169,19 @@ def set_class(shingles: np.ndarray) -> int:
 
 
 def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = WordHashes()
+    shingler = Shingler()
     for batch in batches:
-        sets = [shingle_set(t.as_py(), known) for t in batch["text"]]
-        yield pa.record_batch(
-            [
-                batch["doc_id"],
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([set_class(s) if len(s) else None for s in sets], pa.int64()),
-            ],
-            ["doc_id", "n_shingles", "class"],
-        )
+        found = [(len(s), set_class(s) if len(s) else None) for s in shingler.sets(batch["text"])]
+        sizes, classes = (pa.array(x, pa.int64()) for x in zip(*found)) if found else (pa.array([], pa.int64()),) * 2
+        yield pa.record_batch([batch["doc_id"], sizes, classes], ["doc_id", "n_shingles", "class"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index keys of each class, once a task however many copies the task reads."""
-    known, bands, seen = WordHashes(), Bands(), set()
+    shingler, bands, seen = Shingler(), Bands(), set()
     for batch in batches:
         keys, classes = [], []
-        for text in batch["text"]:
-            shingles = shingle_set(text.as_py(), known)
+        for shingles in shingler.sets(batch["text"]):
             if len(shingles) and (name := set_class(shingles)) not in seen:
                 seen.add(name)
                 keys.append(bands.keys(shingles))
@@ -167,9 +192,9 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = WordHashes()
+    shingler = Shingler()
     for batch in batches:
-        sets = [shingle_set(t.as_py(), known).view(np.int64) for t in batch["text"]]
+        sets = [s.view(np.int64) for s in shingler.sets(batch["text"])]
         yield pa.record_batch([batch["class"], pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
 
 
@@ -184,15 +209,18 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def link_classes(keyed: DataFrame, sets: DataFrame) -> DataFrame:
     """(class, root) for the classes that share keys (key, class); classes that links join have one root.
 
-    First each class is compared with one hub: of the lowest classes of its
-    keys, the one it shares most keys with. This repeats between the groups so
-    found while a good part of the comparisons succeed. Then all classes that
-    share a key but not a group are compared, so no link is missed.
+    Each round draws a random order. A key's first class is its hub, and each
+    class is compared with one hub outside its group, the one it shares most
+    keys with. Rounds repeat, with new hubs, while a fair part of the
+    comparisons succeed. Then all classes that share a key but not a group are
+    compared, so no link is missed.
     """
     grouped = keyed.withColumn("root", F.col("class"))
-    final = False
+    final, order = False, 0
     while True:
-        spread = grouped.groupBy("key").agg(F.min(F.struct("class", "root")).alias("hub"), F.min("root"), F.max("root"))
+        order += 1
+        drawn = F.struct(F.xxhash64(F.lit(order), F.col("class")).alias("drawn"), "class", "root")
+        spread = grouped.groupBy("key").agg(F.min(drawn).alias("hub"), F.min("root"), F.max("root"))
         spread = spread.where("`min(root)` <> `max(root)`").select("key", "hub")
         apart = grouped.join(spread, "key")
         if final:
@@ -210,7 +238,7 @@ def link_classes(keyed: DataFrame, sets: DataFrame) -> DataFrame:
         if final:
             return grouped.select("class", "root").distinct()
         grouped = grouped.checkpoint()
-        final = links.count() * 4 < pairs.count()
+        final = links.count() * 20 < pairs.count()
 
 
 def _between_groups(links: DataFrame, grouped: DataFrame) -> DataFrame:
