@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.workspace import shared_root
+from tidemark.llm.scratch import Scratch
 
 
 def _ranked(node: str, order: int) -> Column:
@@ -21,25 +21,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     in an order, and moves the links to those neighbours. That shrinks each
     component by a constant factor on average, chains too, until no link is
     left. Links and moves stay distributed and are written to the shared
-    checkpoint folder each round. Nodes are whole numbers.
+    folder each round. Nodes are whole numbers.
     """
-    shared_root(links.sparkSession)
-    edges = links.where("a <> b").select("a", "b").distinct().checkpoint()
+    scratch = Scratch(links.sparkSession, "components")
+    edges = scratch.save(links.where("a <> b").select("a", "b").distinct())
     rounds: list[DataFrame] = []
     while not edges.isEmpty():
         order = len(rounds)
         first = edges.union(edges.select("b", "a")).groupBy("a").agg(F.min(_ranked("b", order)).alias("best"))
         nearest = F.least("best", _ranked("a", order))["to"]
-        moved = first.select(F.col("a").alias("from"), nearest.alias("to")).checkpoint()
+        moved = scratch.save(first.select(F.col("a").alias("from"), nearest.alias("to")))
         rounds.append(moved)
         for end in ("a", "b"):
             edges = edges.join(moved, F.col(end) == F.col("from")).withColumn(end, F.col("to")).select("a", "b")
         edges = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = edges.distinct().checkpoint()
+        edges = scratch.save(edges.distinct())
     if not rounds:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     roots = rounds[0].withColumnsRenamed({"from": "node", "to": "root"})
     for moved in rounds[1:]:
         roots = roots.join(moved, F.col("root") == F.col("from"), "left")
         roots = roots.select("node", F.coalesce("to", "root").alias("root"))
-    return roots.checkpoint()
+    return scratch.save(roots)

@@ -33,9 +33,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.scratch import Scratch
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.sources.tables import read_table
-from tidemark.sources.workspace import new_run_dir
 
 SHINGLE = 5
 # A chance partner is compared in full, which costs about as much as indexing this many keys.
@@ -215,6 +215,7 @@ def link_classes(keyed: DataFrame, sets: DataFrame) -> DataFrame:
     comparisons succeed. Then all classes that share a key but not a group are
     compared, so no link is missed.
     """
+    scratch = Scratch(keyed.sparkSession, "shingle_links")
     grouped = keyed.withColumn("root", F.col("class"))
     final, order = False, 0
     while True:
@@ -230,15 +231,15 @@ def link_classes(keyed: DataFrame, sets: DataFrame) -> DataFrame:
             near = apart.where("root <> hub.root").groupBy("class", F.col("hub.class").alias("hub")).count()
             best = near.groupBy("class").agg(F.max(F.struct("count", "hub")).alias("best"))
             pairs = best.select(F.col("class").alias("a"), F.col("best.hub").alias("b"))
-        pairs = pairs.distinct().checkpoint()
-        links = verify(pairs, sets).checkpoint()
+        pairs = scratch.save(pairs.distinct())
+        links = scratch.save(verify(pairs, sets))
         roots = connected_components(_between_groups(links, grouped))
         moved = roots.select(F.col("node").alias("root"), F.col("root").alias("joined"))
         grouped = grouped.join(moved, "root", "left").select("key", "class", F.coalesce("joined", "root").alias("root"))
         if final:
-            return grouped.select("class", "root").distinct()
-        grouped = grouped.checkpoint()
-        final = links.count() * 20 < pairs.count()
+            return scratch.save(grouped.select("class", "root").distinct())
+        grouped = scratch.save(grouped)
+        final = links.count() * 4 < pairs.count()
 
 
 def _between_groups(links: DataFrame, grouped: DataFrame) -> DataFrame:
@@ -256,28 +257,25 @@ def group_similar(texts: DataFrame) -> DataFrame:
     included. Texts without words have no shingles and only their own id.
     Repeated rows and copies are one class; each row is returned.
     """
-    spark = texts.sparkSession
-    run = new_run_dir(spark, "shingle_join")
+    scratch = Scratch(texts.sparkSession, "shingle_join")
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts.mapInArrow(_classes, "doc_id long, n_shingles long, class long").write.parquet(f"{run}/classes")
-    classes = spark.read.parquet(f"{run}/classes")
+    classes = scratch.save(texts.mapInArrow(_classes, "doc_id long, n_shingles long, class long"))
 
     # One shuffle by key; the count and the rows of shared keys both read it.
     by_key = texts.select("text").mapInArrow(_keys, "key long, class long").repartition("key")
     shared = by_key.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
     shared = shared.where("low <> high").select("key", "n")
-    by_key.join(shared.hint("shuffle_hash"), "key").distinct().write.parquet(f"{run}/shared")
+    members = scratch.save(by_key.join(shared.hint("shuffle_hash"), "key").distinct())
     costliest = Window.partitionBy("class", F.col("key").bitwiseAND(1)).orderBy(F.desc("n"), "key")
-    ranked = spark.read.parquet(f"{run}/shared").withColumn("rank", F.row_number().over(costliest))
+    ranked = members.withColumn("rank", F.row_number().over(costliest))
     spare = F.shiftright(F.col("key").bitwiseAND(255), 1)
-    ranked.where(F.col("rank") > spare).select("key", "class").write.parquet(f"{run}/keyed")
-    keyed = spark.read.parquet(f"{run}/keyed")
+    keyed = scratch.save(ranked.where(F.col("rank") > spare).select("key", "class"))
 
     wanted = keyed.select("class").distinct()
     samples = classes.join(wanted, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     chosen = texts.join(broadcast_if_small(samples), "doc_id").select("class", "text")
-    chosen.mapInArrow(_sets, "class long, shingles array<long>").dropDuplicates(["class"]).write.parquet(f"{run}/sets")
-    roots = link_classes(keyed, spark.read.parquet(f"{run}/sets"))
+    sets = chosen.mapInArrow(_sets, "class long, shingles array<long>").dropDuplicates(["class"])
+    roots = link_classes(keyed, scratch.save(sets))
 
     grouped = classes.join(roots, "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "class").alias("root")
