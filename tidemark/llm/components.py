@@ -9,27 +9,27 @@ from tidemark.llm.scratch import Scratch
 
 
 def _ranked(node: str, order: int) -> Column:
-    """Nodes by value in the first round, which settles stars around a low node at once; then at random."""
-    rank = F.xxhash64(F.lit(order), F.col(node)) if order else F.col(node)
-    return F.struct(rank.alias("rank"), F.col(node).alias("to"))
+    return F.struct(F.xxhash64(F.lit(order), F.col(node)).alias("rank"), F.col(node).alias("to"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, order: int = 0) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b); nodes share a root exactly if links join them.
 
     Each round points every node at the neighbour, or itself, that comes first
-    in an order, and moves the links to those neighbours. That shrinks each
+    in a random order, and moves the links to those neighbours. That shrinks each
     component by a constant factor on average, chains too, until no link is
     left. Links and moves stay distributed and are written to the shared
-    folder each round. Nodes are whole numbers.
+    folder each round. Nodes are whole numbers. ``order`` picks the first order:
+    links that lead to the node with the lowest xxhash64(order, node) settle in
+    two or three rounds.
     """
     scratch = Scratch(links.sparkSession, "components")
     edges = scratch.save(links.where("a <> b").select("a", "b").distinct())
     rounds: list[DataFrame] = []
     while not edges.isEmpty():
-        order = len(rounds)
         first = edges.union(edges.select("b", "a")).groupBy("a").agg(F.min(_ranked("b", order)).alias("best"))
         nearest = F.least("best", _ranked("a", order))["to"]
+        order += 1
         moved = scratch.save(first.select(F.col("a").alias("from"), nearest.alias("to")))
         rounds.append(moved)
         for end in ("a", "b"):

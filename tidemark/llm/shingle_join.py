@@ -233,7 +233,7 @@ def link_classes(keyed: DataFrame, sets: DataFrame) -> DataFrame:
             pairs = best.select(F.col("class").alias("a"), F.col("best.hub").alias("b"))
         pairs = scratch.save(pairs.distinct())
         links = scratch.save(verify(pairs, sets))
-        roots = connected_components(_between_groups(links, grouped))
+        roots = connected_components(_between_groups(links, grouped), order)
         moved = roots.select(F.col("node").alias("root"), F.col("root").alias("joined"))
         grouped = grouped.join(moved, "root", "left").select("key", "class", F.coalesce("joined", "root").alias("root"))
         if final:
