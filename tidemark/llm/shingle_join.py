@@ -239,7 +239,7 @@ def link_classes(keyed: DataFrame, sets: DataFrame) -> DataFrame:
         if final:
             return scratch.save(grouped.select("class", "root").distinct())
         grouped = scratch.save(grouped)
-        final = links.count() * 4 < pairs.count()
+        final = links.count() * 4 <= pairs.count()
 
 
 def _between_groups(links: DataFrame, grouped: DataFrame) -> DataFrame:
