@@ -16,7 +16,8 @@ pigeonhole over the universe of shingle hashes:
   segments, and those that many other sets hold too (boilerplate). All sets rank
   their keys in the same order, so a linked pair always keeps a common key.
 
-Sets that share a key are compared exactly. Equal sets are one class from the
+Sets that share a key are compared exactly, unless short sketches of the two
+already show too many differences. Equal sets are one class from the
 start and near copies join a group through one of its members, so a large group
 never costs all its pairs; what is still apart afterwards is compared in full.
 """
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -40,6 +41,10 @@ from tidemark.sources.tables import read_table
 SHINGLE = 5
 # A chance partner is compared in full, which costs about as much as indexing this many keys.
 PARTNER_COST = 48
+# 64-bit words of a sketch. Each bit says whether an odd number of shingles falls on it, so two sets differ in
+# at least as many shingles as their sketches do in bits.
+SKETCH_WORDS = 16
+SKETCH = "struct<size:long," + ",".join(f"w{i}:long" for i in range(SKETCH_WORDS)) + ">"
 _M1, _M2, _M3 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -125,7 +130,7 @@ class Bands:
         size = self.starts[band + 1] - 1  # of the smaller set; the other has up to a quarter more
         needed = (size + size * 5 // 4) // 9 + 1
         halves = (needed + 1) // 2
-        empty, common = 1 + needed // 16, min(1 + needed // 12, 127)
+        empty, common = 1 + needed // 16, min(1 + needed // 5, 127)
         full = needed + empty + common
 
         def partners(segments: int) -> float:
@@ -191,11 +196,27 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["key", "class"])
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The set's size and the words of its sketch."""
+    odd = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.concatenate([[len(shingles)], np.packbits(odd.astype(np.uint8)).view(np.int64)])
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingler = Shingler()
+    names = ["size", *(f"w{i}" for i in range(SKETCH_WORDS))]
     for batch in batches:
-        sets = [s.view(np.int64) for s in shingler.sets(batch["text"])]
-        yield pa.record_batch([batch["class"], pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
+        sets = list(shingler.sets(batch["text"]))
+        words = np.array([sketch(s) for s in sets], np.int64).reshape(-1, len(names))
+        sketches = pa.StructArray.from_arrays([pa.array(column) for column in words.T], names)
+        shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+        yield pa.record_batch([batch["class"], sketches, shingles], ["class", "sketch", "shingles"])
+
+
+def may_link(a: Column, b: Column) -> Column:
+    """False only if the sketches rule a link out: linked sets differ in at most a ninth of both sizes together."""
+    differences = sum((F.bit_count(a[f"w{i}"].bitwiseXOR(b[f"w{i}"])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return 9 * differences <= a["size"] + b["size"]
 
 
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -225,8 +246,11 @@ def link_classes(keyed: DataFrame, sets: DataFrame) -> DataFrame:
         spread = spread.where("`min(root)` <> `max(root)`").select("key", "hub")
         apart = grouped.join(spread, "key")
         if final:
-            other = grouped.select("key", F.col("class").alias("b"), F.col("root").alias("root_b"))
-            pairs = apart.join(other, "key").where("class < b AND root <> root_b").select(F.col("class").alias("a"), "b")
+            known = scratch.save(apart.drop("hub").join(sets.select("class", "sketch"), "class"))
+            a, b = (known.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("class", "root", "sketch"))) for x in "ab")
+            both = a.join(b, "key").where("class_a < class_b AND root_a <> root_b")
+            both = both.where(may_link(F.col("sketch_a"), F.col("sketch_b")))
+            pairs = both.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
         else:
             near = apart.where("root <> hub.root").groupBy("class", F.col("hub.class").alias("hub")).count()
             best = near.groupBy("class").agg(F.max(F.struct("count", "hub")).alias("best"))
@@ -274,7 +298,7 @@ def group_similar(texts: DataFrame) -> DataFrame:
     wanted = keyed.select("class").distinct()
     samples = classes.join(wanted, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     chosen = texts.join(broadcast_if_small(samples), "doc_id").select("class", "text")
-    sets = chosen.mapInArrow(_sets, "class long, shingles array<long>").dropDuplicates(["class"])
+    sets = chosen.mapInArrow(_sets, f"class long, sketch {SKETCH}, shingles array<long>").dropDuplicates(["class"])
     roots = link_classes(keyed, scratch.save(sets))
 
     grouped = classes.join(roots, "class", "left").select(
