@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from conftest import assert_same_rows, data_dir
+import pytest
+from conftest import assert_same_rows, data_dir, rows_of_spark
 from pyspark.sql import functions as F
 
 from tidemark.plans import snapshot
 from tidemark.plans import snapshot_sql as sql
-from tidemark.plans.shop import read_shop
+from tidemark.plans.shop import Shop, read_shop, state_of
 from tidemark.sources.reference import read_campaigns
 
 
@@ -34,18 +35,13 @@ def test_compact_snapshot_counts_and_rerun(spark, scratch_dir):
     assert quarantined.where(F.col("reason").isNull()).count() == 0
 
 
-def test_snapshot_state_equals_log_state(spark, scratch_dir):
+def test_snapshot_holds_the_accepted_state(spark, scratch_dir):
     base = data_dir("0.01")
     root = os.path.join(scratch_dir, "snap-0.01")
-    snapshot.compact_shop_snapshot(spark, snapshot.read_shop_logs(spark, base), root)
-    snap = snapshot.read_snapshot(spark, root)
-    from tidemark.plans import dashboard
-
-    live = read_shop(spark, base)
-    # Rejected rows never become state, so compare a query that only reads valid orders.
-    a = dashboard.orders_timeseries(snap, hours=720).collect()
-    b = dashboard.orders_timeseries(live, hours=720).collect()
-    assert len(a) > 0 and len(a) <= len(b) + 5
+    logs = snapshot.read_shop_logs(spark, base)
+    snapshot.compact_shop_snapshot(spark, logs, root)
+    accepted = logs["orders"].where(snapshot.rejection_reason("orders").isNull())
+    assert rows_of_spark(snapshot.read_snapshot(spark, root).orders) == rows_of_spark(state_of(accepted, "orders"))
 
 
 def test_publish_views_counts(spark):
@@ -59,10 +55,15 @@ def test_publish_views_counts(spark):
     assert spark.table("orders_enriched").count() == counts["orders_enriched"]
 
 
-def test_dashboard_refresh_has_six_queries(spark):
-    base = data_dir("0.01")
-    out = snapshot.dashboard_refresh(read_shop(spark, base))
-    assert {r.query for r in out.select("query").distinct().collect()} == {
-        "totals", "top_products_by_units", "top_products_by_revenue",
-        "orders_timeseries", "regions_summary", "live_orders",
-    }
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_dashboard_refresh_follows_the_logs(spark, scratch_dir, sf):
+    """Each refresh equals the single queries over the logs so far, also after new rows arrive."""
+    logs = snapshot.read_shop_logs(spark, data_dir(sf))
+    root = os.path.join(scratch_dir, f"refresh-{sf}")
+    half = logs["orders"].agg(F.max("__seq")).first()[0] // 2
+    for orders in (logs["orders"].where(F.col("__seq") <= half), logs["orders"], logs["orders"]):
+        arrived = logs | {"orders": orders}
+        found = snapshot.dashboard_refresh(snapshot.refresh_shop_state(spark, arrived, root))
+        single = snapshot.dashboard_refresh(Shop(*(state_of(log, name) for name, log in arrived.items())))
+        assert rows_of_spark(found) == rows_of_spark(single)
+    assert found.select("query").distinct().count() == 6

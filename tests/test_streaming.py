@@ -6,13 +6,15 @@ import os
 
 import pytest
 from conftest import data_dir, rows_of_spark
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tidemark.functions import bucket_start
 from tidemark.operators.state import live_rows
 from tidemark.plans.shop import decode_orders
-from tidemark.sources.tables import read_table
-from tidemark.streaming.shop_state import run_order_stream
+from tidemark.sources.tables import read_if_exists, read_table
+from tidemark.streaming import batch_table
+from tidemark.streaming.shop_state import run_order_metrics, run_order_state
 
 
 def _split_log(spark, scratch, name, parts):
@@ -40,25 +42,56 @@ def _batch_metrics(log, seconds):
 def test_stream_equals_batch(spark, scratch_dir, parts, per_trigger):
     folder, log = _split_log(spark, scratch_dir, f"split-{parts}-{per_trigger}", parts)
     work = os.path.join(scratch_dir, f"work-{parts}-{per_trigger}")
-    job = run_order_stream(spark, folder, work, bucket_seconds=60, max_files=per_trigger)
-    assert rows_of_spark(job.current_orders()) == rows_of_spark(_batch_orders(log))
-    assert rows_of_spark(job.current_metrics()) == rows_of_spark(_batch_metrics(log, 60))
+    orders = run_order_state(spark, folder, work, max_files=per_trigger)
+    assert rows_of_spark(orders) == rows_of_spark(_batch_orders(log))
+    metrics = run_order_metrics(spark, folder, work, bucket_seconds=60, max_files=per_trigger)
+    assert rows_of_spark(metrics) == rows_of_spark(_batch_metrics(log, 60))
 
 
-def test_restart_from_checkpoint(spark, scratch_dir):
+def test_restart_and_merged_batches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(batch_table, "MERGE_EVERY", 2)
     log = read_table(spark, data_dir("0.01"), "order_log")
     landing = os.path.join(scratch_dir, "landing")
     work = os.path.join(scratch_dir, "work-restart")
-    first = log.where(F.col("__seq") % 2 == 0)
-    second = log.where(F.col("__seq") % 2 == 1)
-    first.repartition(3).write.mode("overwrite").parquet(os.path.join(landing, "a"))
-    run_order_stream(spark, os.path.join(landing, "*"), work, bucket_seconds=300, max_files=1)
-    second.repartition(3).write.mode("overwrite").parquet(os.path.join(landing, "b"))
-    job = run_order_stream(spark, os.path.join(landing, "*"), work, bucket_seconds=300, max_files=2)
-    assert rows_of_spark(job.current_orders()) == rows_of_spark(_batch_orders(log))
-    assert rows_of_spark(job.current_metrics()) == rows_of_spark(_batch_metrics(log, 300))
-    # A replayed batch id changes nothing.
-    assert job.orders.published(0)
+    source = os.path.join(landing, "*")
+    for drop, rows in enumerate((log.where("__seq % 2 = 0"), log.where("__seq % 2 = 1"))):
+        rows.repartition(3).write.parquet(os.path.join(landing, str(drop)))
+        orders = run_order_state(spark, source, work, max_files=1 + drop)
+        metrics = run_order_metrics(spark, source, work, bucket_seconds=300, max_files=1 + drop)
+    assert os.path.isdir(os.path.join(work, "orders", "merged", "batch=3"))
+    assert rows_of_spark(orders) == rows_of_spark(_batch_orders(log))
+    assert rows_of_spark(metrics) == rows_of_spark(_batch_metrics(log, 300))
+
+
+@pytest.mark.parametrize("written_first", [False, True])
+def test_batch_is_replayed_after_a_failure(spark, scratch_dir, monkeypatch, written_first):
+    """The job stops inside its second batch, before or after the batch's rows are written."""
+    folder, log = _split_log(spark, scratch_dir, f"replay-{written_first}", 3)
+    work = os.path.join(scratch_dir, f"work-replay-{written_first}")
+    write = batch_table.BatchTable.write
+
+    def fail(table, rows, batch_id):
+        if batch_id != 1 or written_first:
+            write(table, rows, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped")
+
+    for run, batch in ((run_order_state, _batch_orders(log)), (run_order_metrics, _batch_metrics(log, 60))):
+        with monkeypatch.context() as patched:
+            patched.setattr(batch_table.BatchTable, "write", fail)
+            with pytest.raises(StreamingQueryException):
+                run(spark, folder, work, max_files=1)
+        assert rows_of_spark(run(spark, folder, work, max_files=1)) == rows_of_spark(batch)
+
+
+def test_only_a_missing_folder_counts_as_empty(spark, scratch_dir):
+    assert read_if_exists(spark, os.path.join(scratch_dir, "nothing-here")) is None
+    broken = os.path.join(scratch_dir, "broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as file:
+        file.write("corrupted on purpose for this test")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        read_if_exists(spark, broken)
 
 
 def test_lineage_stream_reports_each_topic_once(spark, scratch_dir):
@@ -80,19 +113,3 @@ def test_lineage_stream_reports_each_topic_once(spark, scratch_dir):
     batch = lineage.lineage_events_at(spark, base).select(*cols)
     assert streamed.count() == batch.count()
     assert rows_of_spark(streamed) == rows_of_spark(batch)
-
-
-def test_manifest_epochs_keep_results(spark, scratch_dir, monkeypatch):
-    from tidemark.streaming import keyed_state
-
-    monkeypatch.setattr(keyed_state, "EPOCH_BATCHES", 2)
-    log = read_table(spark, data_dir("0.01"), "order_log")
-    landing = os.path.join(scratch_dir, "epoch-landing")
-    work = os.path.join(scratch_dir, "epoch-work")
-    log.where(F.col("__seq") % 3 == 0).repartition(3).write.parquet(os.path.join(landing, "a"))
-    run_order_stream(spark, os.path.join(landing, "*"), work, bucket_seconds=60, max_files=1)
-    log.where(F.col("__seq") % 3 != 0).repartition(4).write.parquet(os.path.join(landing, "b"))
-    job = run_order_stream(spark, os.path.join(landing, "*"), work, bucket_seconds=60, max_files=1)
-    assert os.path.isdir(os.path.join(work, "state", "orders", "_manifest_base", "epoch=2"))
-    assert rows_of_spark(job.current_orders()) == rows_of_spark(_batch_orders(log))
-    assert rows_of_spark(job.current_metrics()) == rows_of_spark(_batch_metrics(log, 60))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.models import attributed_lines, order_lines
 from tidemark.plans.shop import Shop, read_shop
 from tidemark.sources.reference import read_campaigns
+from tidemark.sources.workspace import shared_root
 
 
 def _revenue() -> Column:
@@ -60,7 +61,7 @@ def metric_query(
     metrics: Sequence[str],
     filters: Sequence[Column] = (),
     sorts: Sequence[tuple[str, bool]] = (),
-    limit: int | None = 500,
+    limit: int | None = None,
     pivot: str | None = None,
 ) -> DataFrame:
     """Group ``model`` by ``dimensions`` and compute ``metrics``.
@@ -69,7 +70,7 @@ def metric_query(
     appended ascending so that ties never depend on the plan. Descending sorts
     put NULLs last, ascending ones put them last too. With ``pivot``, each
     distinct value of that column becomes one column per metric; a pivot takes
-    a single metric.
+    a single metric, and a sort by that metric goes by the largest cell of a row.
     """
     df = model
     for f in filters:
@@ -78,11 +79,15 @@ def metric_query(
         if len(metrics) != 1:
             raise ValueError("a pivoted metric query takes exactly one metric")
         cells = df.groupBy(*dimensions, pivot).agg(metric_columns()[metrics[0]].alias("_cell"))
-        out = cells.groupBy(*dimensions).pivot(pivot).agg(F.first("_cell"))
+        # Finding the columns and filling them both read the grouped cells, so those are computed once.
+        shared_root(df.sparkSession)
+        out = cells.checkpoint().groupBy(*dimensions).pivot(pivot).agg(F.first("_cell"))
+        largest = F.array_max(F.array(*(F.col(f"`{c}`") for c in out.columns[len(dimensions):])))
     else:
         catalog = metric_columns()
         out = df.groupBy(*dimensions).agg(*(catalog[m].alias(m) for m in metrics))
-    order = [F.col(f).desc_nulls_last() if desc else F.col(f).asc_nulls_last() for f, desc in sorts]
+    fields = [(largest if pivot and f == metrics[0] else F.col(f), desc) for f, desc in sorts]
+    order = [f.desc_nulls_last() if desc else f.asc_nulls_last() for f, desc in fields]
     named = {f for f, _ in sorts}
     order += [F.col(d).asc_nulls_last() for d in dimensions if d not in named]
     if order:
@@ -234,7 +239,7 @@ def revenue_by_category_and_status(shop: Shop) -> DataFrame:
     """Example of a pivoted metric query: line revenue per category, one column per order status."""
     return metric_query(
         order_lines(shop), ["product_category"], ["total_revenue"],
-        sorts=[("product_category", False)], limit=500, pivot="order_status",
+        sorts=[("product_category", False)], pivot="order_status",
     )
 
 

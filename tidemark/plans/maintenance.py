@@ -42,7 +42,7 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, seq: str
 def email_winners(customer_log: DataFrame) -> DataFrame:
     """Per exact e-mail, the customer inserted first, and how many other customers the unique
     e-mail constraint would have turned away."""
-    inserts = customer_log.where(F.col("__op").isin("r", "c")).dropDuplicates(["__seq"])
+    inserts = customer_log.where(F.col("__op").isin("r", "c"))
     return inserts.groupBy("email").agg(
         F.min_by("id", "__seq").alias("winner_id"),
         (F.count_distinct("id") - 1).cast("long").alias("rejected_ids"),
@@ -116,7 +116,7 @@ def inventory_levels(product_log: DataFrame, order_item_log: DataFrame, chunk_ms
 def status_transitions(order_log: DataFrame, chunk_ms: int = HISTORY_CHUNK_MS) -> DataFrame:
     """Observed status changes per (from, to) with whether the flow allows them.
 
-    Each order's versions (one per stream offset) are read in (commit time,
+    Each order's versions (a redelivered one repeats its status, which is no change) are read in (commit time,
     offset) order; a transition is a version whose status differs from the
     previous one. Versions are windowed per (order, chunk of commit time), and
     the first version of a chunk takes its predecessor from a small table of
@@ -124,8 +124,7 @@ def status_transitions(order_log: DataFrame, chunk_ms: int = HISTORY_CHUNK_MS) -
     spread over many tasks.
     """
     versions = (
-        order_log.dropDuplicates(["__seq"])
-        .select("id", "status", "__source_ts_ms", "__seq")
+        order_log.select("id", "status", "__source_ts_ms", "__seq")
         .withColumn("chunk", F.floor(F.col("__source_ts_ms") / F.lit(chunk_ms)))
     )
     local = Window.partitionBy("id", "chunk").orderBy("__source_ts_ms", "__seq")

@@ -28,9 +28,9 @@ from tidemark.functions import iso_timestamp, money
 from tidemark.operators.state import latest_rows
 from tidemark.plans import dashboard
 from tidemark.plans.models import customers_clean, orders_enriched, orders_with_campaign, products_catalog
-from tidemark.plans.shop import DECODERS, LOG_OF, Shop
+from tidemark.plans.shop import DECODERS, LOG_OF, Shop, state_of
 from tidemark.sources.reference import read_campaigns
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_if_exists, read_table
 from tidemark.sources.workspace import job_root, new_run_dir
 
 # Wire columns that must decode, per table: (column, kind).
@@ -83,7 +83,8 @@ def decode_changes(order_log: DataFrame) -> DataFrame:
 
 def rejected_rows(log: DataFrame, table: str) -> DataFrame:
     """Distinct raw rows of one log that fail validation, with the reason."""
-    return log.dropDuplicates(["__seq"]).withColumn("reason", rejection_reason(table)).where(F.col("reason").isNotNull())
+    rejected = log.withColumn("reason", rejection_reason(table)).where(F.col("reason").isNotNull())
+    return rejected.dropDuplicates(["__seq"])
 
 
 def accepted_state(log: DataFrame, table: str) -> DataFrame:
@@ -148,11 +149,8 @@ def compact_shop_snapshot(
 
 
 def _published_versions(spark: SparkSession, manifest_path: str) -> set[str]:
-    try:
-        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).select("version").distinct().collect()
-    except Exception:  # no manifest yet: nothing published
-        return set()
-    return {r.version for r in rows}
+    manifest = read_if_exists(spark, manifest_path, MANIFEST_SCHEMA)
+    return set() if manifest is None else {r.version for r in manifest.select("version").distinct().collect()}
 
 
 def latest_version(spark: SparkSession, root: str) -> str:
@@ -223,7 +221,10 @@ def write_json(df: DataFrame, path: str) -> None:
 
 
 def decode_changes_at(spark: SparkSession, base: str) -> DataFrame:
-    return decode_changes(read_table(spark, base, "order_log"))
+    """The decoded order log; rows that do not decode are also written to quarantine, with the reason."""
+    log = read_table(spark, base, "order_log")
+    rejected_rows(log, "orders").write.parquet(f"{new_run_dir(spark, 'decode_changes')}/quarantine")
+    return decode_changes(log)
 
 
 def snapshot_root(spark: SparkSession, base: str) -> str:
@@ -231,16 +232,29 @@ def snapshot_root(spark: SparkSession, base: str) -> str:
     return f"{job_root(spark, 'shop_snapshot')}/{hashlib.sha256(base.encode()).hexdigest()[:16]}"
 
 
-def published_or_compacted(spark: SparkSession, base: str) -> Shop:
-    """The newest published snapshot of ``base``; the logs are compacted first only if none exists.
+def refresh_shop_state(spark: SparkSession, logs: dict[str, DataFrame], root: str) -> Shop:
+    """The current state of the four tables, kept under ``root`` between runs.
 
-    Readers never recompute the state: a separate run of
-    :func:`compact_shop_snapshot` publishes newer versions as the logs grow.
+    Logs only grow, so a run takes the last state and the rows with a higher
+    stream offset. Values that do not decode are NULL, as in every dashboard query.
     """
-    root = snapshot_root(spark, base)
-    if not _published_versions(spark, f"{root}/_manifest"):
-        compact_shop_snapshot(spark, read_shop_logs(spark, base), root)
-    return read_snapshot(spark, root)
+    tables = []
+    for name, log in logs.items():
+        end = log.agg(F.max("__seq")).first()[0] or 0
+        saved = read_if_exists(spark, f"{root}/{name}")
+        start = None if saved is None else saved.agg(F.max("upto")).first()[0]
+        if start is None:
+            state = state_of(log, name)
+        else:
+            added = state_of(log.where(F.col("__seq") > start), name)
+            both = added.unionByName(saved.where(F.col("upto") == start).drop("upto"))
+            state = latest_rows(both, ["id"], "version_ts_ms", "version_seq")
+        path = f"{root}/{name}/upto={end}"
+        if start is None or start < end:
+            ordered = state.sortWithinPartitions("created_at") if "created_at" in state.columns else state
+            ordered.write.mode("overwrite").parquet(path)
+        tables.append(spark.read.schema(state.schema).parquet(path))
+    return Shop(*tables)
 
 
 def compact_shop_snapshot_at(spark: SparkSession, base: str) -> DataFrame:
@@ -255,7 +269,8 @@ def publish_dashboard_views_at(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dashboard_refresh_at(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard_refresh(published_or_compacted(spark, base))
+    root = f"{snapshot_root(spark, base)}/dashboard"
+    return dashboard_refresh(refresh_shop_state(spark, read_shop_logs(spark, base), root))
 
 
 def write_json_at(spark: SparkSession, base: str) -> DataFrame:

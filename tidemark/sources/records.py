@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,14 +152,24 @@ TIMESTAMP_LOGICALS = ("io.debezium.time.MicroTimestamp", "org.apache.kafka.conne
 def connect_decimal(c: Column, scale: int, precision: int = 38) -> Column:
     """Base64 big-endian two's-complement bytes (Connect Decimal) to DECIMAL(precision, scale).
 
-    The bytes are sign-extended to 64 bits and read as a signed integer, so
-    values of up to eight bytes (18 digits) decode exactly.
+    Values of any length decode exactly if they fit; others are NULL. A negative
+    number's bits are inverted, which gives its size less one. The size is read
+    in parts of 32 bits and gets its decimal point as text.
     """
-    h = F.hex(F.unbase64(c))
-    negative = F.substring(h, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
-    padded = F.when(negative, F.lpad(h, 16, "F")).otherwise(F.lpad(h, 16, "0"))
-    units = F.conv(padded, 16, -10).cast(T.DecimalType(38, 0))
-    return F.when(F.length(h) <= 16, (units / F.lit(10**scale)).cast(T.DecimalType(precision, scale)))
+    digits = F.hex(F.unbase64(c))
+    negative = digits.rlike("^[89A-F]")
+    size = F.when(negative, F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210")).otherwise(digits)
+    size = F.regexp_replace(size, "^0+", "")
+    padded = F.lpad(size, 32, "0")
+    units = F.when(negative, 1).otherwise(0).cast("decimal(38,0)")
+    for part in range(4):
+        value = F.conv(F.substring(padded, 8 * part + 1, 8), 16, 10).cast("decimal(10,0)")
+        weight = F.lit(Decimal(2 ** (96 - 32 * part)))
+        units = F.try_add(units, F.try_multiply(value, weight)).cast("decimal(38,0)")
+    text = F.lpad(units.cast("string"), F.greatest(F.length(units.cast("string")), F.lit(scale + 1)), F.lit("0"))
+    whole = F.substring(text, F.lit(1), F.length(text) - scale)
+    number = F.concat(F.when(negative, "-").otherwise(""), whole, F.lit("."), F.substring(text, F.length(text) - scale + 1, F.lit(scale)))
+    return F.when(F.length(size) <= 32, number.try_cast(T.DecimalType(precision, scale)))
 
 
 def image_fields(value_schema: str) -> list[dict]:
@@ -224,8 +235,12 @@ def replicated_changes(records: DataFrame, table: str, connector: str = SOURCE_C
     topic = topic or SOURCE_PREFIX + table
     seen = distinct_records(records.where((F.col("connector") == connector) & (F.col("topic") == topic)))
     fields = union_image_fields(sorted(schemas) if schemas is not None else carried_schemas(seen))
-    rows = unwrap(seen)
-    return rows.select(
+    return typed_changes(seen, fields)
+
+
+def typed_changes(records: DataFrame, fields: list[dict]) -> DataFrame:
+    """Unwrapped records with the row image's declared columns next to the capture metadata."""
+    return unwrap(records).select(
         typed_image(F.col("image_json"), fields).alias("_row"),
         "op", "source_ts_ms", "deleted", "kafka_partition", "kafka_offset",
     ).select("_row.*", "op", "source_ts_ms", "deleted", "kafka_partition", "kafka_offset")
@@ -234,7 +249,9 @@ def replicated_changes(records: DataFrame, table: str, connector: str = SOURCE_C
 def current_table(records: DataFrame, table: str, connector: str = SOURCE_CONNECTOR,
                   schemas: list[str] | None = None) -> DataFrame:
     """Current rows of a replicated table: newest per key by source time then offset, deletes removed."""
-    changes = replicated_changes(records, table, connector, schemas=schemas)
+    seen = records.where((F.col("connector") == connector) & (F.col("topic") == SOURCE_PREFIX + table))
+    # Repeated records need no step of their own: only the newest row of each key is kept.
+    changes = typed_changes(seen, union_image_fields(sorted(schemas) if schemas is not None else carried_schemas(seen)))
     newest = latest_rows(changes, [PRIMARY_KEYS[table]], "source_ts_ms", "kafka_offset")
     return newest.where(F.col("op") != "d").drop("op", "source_ts_ms", "deleted", "kafka_partition", "kafka_offset")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.lineage import first_schema_per_topic, lineage_events, resolve_datasets, schema_fields
-from tidemark.sources.tables import read_table, table_path
+from tidemark.sources.tables import read_if_exists, read_table, table_path
 from tidemark.sources.workspace import new_run_dir
 from tidemark.streaming.shop_state import stream_path
 
@@ -32,11 +32,8 @@ class LineageStreamJob:
         self.connectors = connectors
 
     def _seen(self, batch_id: int) -> DataFrame | None:
-        try:
-            seen = self.spark.read.parquet(f"{self.root}/seen")
-        except Exception:  # nothing reported yet
-            return None
-        return seen.where(F.col("batch") != batch_id).select(*PAIR)
+        seen = read_if_exists(self.spark, f"{self.root}/seen", "connector string, topic string")
+        return None if seen is None else seen.where(F.col("batch") != batch_id).select(*PAIR)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         first = first_schema_per_topic(batch)

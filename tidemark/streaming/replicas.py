@@ -30,7 +30,7 @@ from tidemark.sources.records import (
     union_image_fields,
     unwrap,
 )
-from tidemark.sources.tables import table_path
+from tidemark.sources.tables import read_if_exists, table_path
 from tidemark.sources.workspace import new_run_dir
 from tidemark.streaming.shop_state import stream_path
 
@@ -44,11 +44,8 @@ def change_rows(records: DataFrame, regex: str, replacement: str = "$1") -> Data
 
 
 def _existing(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.option("mergeSchema", "true").parquet(path)
-    except Exception:  # the replica has no rows yet
-        return None
-    return df.where(F.col("batch") != batch_id).select(*RECORD_ID)
+    known = read_if_exists(spark, path, "topic string, kafka_partition int, kafka_offset long")
+    return None if known is None else known.where(F.col("batch") != batch_id).select(*RECORD_ID)
 
 
 def append_changes(spark: SparkSession, rows: DataFrame, root: str, batch_id: int) -> list[str]:
@@ -131,9 +128,8 @@ class ReplicaStreamJob:
         out = None
         for replica in REPLICAS:
             for t in tables:
-                try:
-                    df = read_replica(self.spark, f"{self.root}/{replica}", t)
-                except Exception:  # no rows for this table yet
+                df = read_if_exists(self.spark, f"{self.root}/{replica}/{t}")
+                if df is None:
                     continue
                 key = PRIMARY_KEYS[t]
                 row = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")).select(

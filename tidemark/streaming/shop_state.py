@@ -1,56 +1,40 @@
-"""Streaming jobs over the order change stream: current order state and live order metrics.
-
-Both read the order log as a file stream (``readStream``) and process each
-micro-batch in ``foreachBatch``:
-
-1. the batch is decoded and reduced to the newest version per order;
-2. it is merged into the keyed order state (:class:`KeyedState`): per order
-   the highest (commit time, offset) wins, so a late older version never
-   replaces a newer one, a redelivered row changes nothing, and a delete keeps
-   its marker so that an older update arriving later cannot revive the order;
-3. for the metrics job, each changed order retracts its previous contribution
-   to its (time bucket, region) and adds its new one; the touched metric rows
-   are rewritten from their previous values plus these deltas.
-
-Progress is checkpointed by Structured Streaming, and the state tables
-publish each batch exactly once, so a stop and restart from the checkpoint
-gives the same result as one uninterrupted run, for any split of the stream
-into micro-batches.
+"""Streaming jobs over the order change stream: current orders and live order metrics.
+
+Both keep what they know of each order in Spark's state store, checkpointed with
+the stream's progress:
+
+* the order state keeps the highest (commit time, offset) per order, so a late
+  older version never replaces a newer one, a redelivered row changes nothing, and
+  a deleted order keeps its marker, which a late update cannot revive;
+* the metrics remember what each order last added to its (time bucket, region).
+  A newer version takes that back and adds the order's new contribution.
+
+Each micro-batch writes only what it changed. Stops, restarts and replayed batches
+give the result of one undisturbed run, for any split into micro-batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
-from tidemark.functions import bucket_start, clamp, iso_timestamp, money
+from tidemark.functions import bucket_start, clamp
 from tidemark.operators.state import latest_rows
+from tidemark.plans.shop import decode_orders
 from tidemark.sources.tables import table_path
 from tidemark.sources.workspace import new_run_dir
-from tidemark.streaming.keyed_state import KeyedState
-
-ORDER_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("total", T.DecimalType(12, 2)),
-        T.StructField("region", T.StringType()),
-        T.StructField("created_at", T.TimestampType()),
-        T.StructField("deleted", T.BooleanType()),
-        T.StructField("version_ts_ms", T.LongType()),
-        T.StructField("version_seq", T.LongType()),
-    ]
-)
-METRIC_SCHEMA = T.StructType(
-    [
-        T.StructField("bucket_at", T.TimestampType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("orders", T.LongType()),
-        T.StructField("revenue", T.DecimalType(38, 2)),
-    ]
+from tidemark.streaming.batch_table import BatchTable
+
+ORDER_COLUMNS = (
+    "id long, version_ts_ms long, version_seq long, customer_id long, status string, total decimal(12,2), "
+    "region string, created_at timestamp, deleted boolean"
 )
+CONTRIBUTION = "bucket long, region string, orders long, cents long"
 
 
 def stream_path(path: str) -> str:
@@ -58,115 +42,115 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_order_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+def read_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The Parquet files under ``path`` as a stream, at most ``max_files`` in a micro-batch."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+
+
+def order_table(spark: SparkSession, root: str) -> BatchTable:
+    """Newest version of every order, delete markers included."""
+    return BatchTable(spark, root, ORDER_COLUMNS, lambda rows: latest_rows(rows, ["id"], "version_ts_ms", "version_seq"))
+
+
+def metric_table(spark: SparkSession, root: str) -> BatchTable:
+    """Order count and revenue in cents per (bucket, region), added up over all changes."""
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("bucket", "region").agg(F.sum("orders").alias("orders"), F.sum("cents").alias("cents"))
 
-def decoded_versions(batch: DataFrame) -> DataFrame:
-    """Newest version per order within one micro-batch, decoded to the state columns."""
-    newest = latest_rows(batch)
-    return newest.select(
-        "id", "customer_id", "status", money("total", 12, 2).alias("total"), "region",
-        iso_timestamp("created_at").alias("created_at"),
-        (F.col("__deleted") == "true").alias("deleted"),
-        F.col("__source_ts_ms").alias("version_ts_ms"), F.col("__seq").alias("version_seq"),
+    return BatchTable(spark, root, CONTRIBUTION, add_up)
+
+
+def keep_order_state(order_log: DataFrame, table: BatchTable) -> DataStreamWriter:
+    """A stream that writes the newest version of each order that a micro-batch touches."""
+    version = F.struct(
+        "version_ts_ms", "version_seq", "customer_id", "status", "total", "region", "created_at", "deleted"
+    )
+    newest = decode_orders(order_log).groupBy("id").agg(F.max(version).alias("newest")).select("id", "newest.*")
+    return newest.writeStream.outputMode("update").foreachBatch(table.write)
+
+
+def _replace_contribution(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take back what the order added before and add what its newest version does."""
+    known = state.get if state.exists else None
+    newest = known
+    for rows in batches:
+        for row in rows[["ts", "seq", "bucket", "region", "orders", "cents"]].itertuples(index=False, name=None):
+            if newest is None or row[:2] > newest[:2]:
+                newest = row
+    if newest is not known:
+        numbers = [int(newest[i]) for i in (0, 1, 2, 4, 5)]
+        newest = (*numbers[:3], newest[3], *numbers[3:])
+        state.update(newest)
+        changes = [newest[2:]] if newest[4] else []
+        if known is not None and known[4]:
+            changes.append((known[2], known[3], -known[4], -known[5]))
+        yield pd.DataFrame(changes, columns=["bucket", "region", "orders", "cents"])
+
+
+def keep_order_metrics(order_log: DataFrame, table: BatchTable, bucket_seconds: int = 60) -> DataStreamWriter:
+    """A stream that writes by how much a micro-batch changes each (bucket, region)."""
+    seconds = clamp(bucket_seconds, 60, 10, 3600)
+    counted = ~F.col("deleted") & F.col("created_at").isNotNull()
+    versions = decode_orders(order_log).select(
+        "id", F.col("version_ts_ms").alias("ts"), F.col("version_seq").alias("seq"),
+        F.coalesce(bucket_start("created_at", seconds).cast("long"), F.lit(0)).alias("bucket"), "region",
+        F.when(counted, 1).otherwise(0).cast("long").alias("orders"),
+        F.coalesce((F.col("total") * 100).cast("long"), F.lit(0)).alias("cents"),
+    )
+    changes = versions.groupBy("id").applyInPandasWithState(
+        _replace_contribution, CONTRIBUTION, f"ts long, seq long, {CONTRIBUTION}", "update", GroupStateTimeout.NoTimeout
     )
 
+    def write(rows: DataFrame, batch_id: int) -> None:
+        table.write(table.reduce(rows), batch_id)
 
-def _newest_version(old: DataFrame, incoming: DataFrame) -> DataFrame:
-    return latest_rows(old.unionByName(incoming), ["id"], "version_ts_ms", "version_seq")
+    return changes.writeStream.outputMode("update").foreachBatch(write)
 
 
-def _contributions(rows: DataFrame, bucket_seconds: int, sign: int) -> DataFrame:
-    live = rows.where(~F.col("deleted") & F.col("created_at").isNotNull())
-    return live.select(
-        bucket_start("created_at", bucket_seconds).alias("bucket_at"), "region",
-        F.lit(sign).cast("long").alias("orders"),
-        (F.coalesce(F.col("total"), F.lit(0)) * F.lit(sign)).cast("decimal(38,2)").alias("revenue"),
+def live_orders(table: BatchTable) -> DataFrame:
+    """Orders whose newest version is not a delete."""
+    return table.read().where(~F.col("deleted")).select(
+        "id", "customer_id", "status", "total", "region", "created_at", "version_ts_ms", "version_seq"
     )
 
 
-def _add_deltas(old: DataFrame, deltas: DataFrame) -> DataFrame:
-    both = old.unionByName(deltas)
-    return both.groupBy("bucket_at", "region").agg(
-        F.sum("orders").cast("long").alias("orders"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
+def order_metrics(table: BatchTable) -> DataFrame:
+    """Orders and header revenue per (bucket, region); empty buckets are absent."""
+    revenue = (F.col("cents").cast("decimal(20,0)") / 100).cast("double")
+    return table.read().where(F.col("orders") > 0).select(
+        F.timestamp_seconds("bucket").alias("bucket_at"), "region", "orders", revenue.alias("revenue_eur")
     )
 
 
-class OrderStreamJob:
-    """The order-state job, optionally maintaining the bucket metrics as well."""
-
-    def __init__(self, spark: SparkSession, state_root: str, bucket_seconds: int | None = None, buckets: int = 64):
-        self.spark = spark
-        self.orders = KeyedState(spark, f"{state_root}/orders", ["id"], buckets)
-        self.bucket_seconds = clamp(bucket_seconds, 60, 10, 3600) if bucket_seconds is not None else None
-        self.metrics = KeyedState(spark, f"{state_root}/metrics", ["bucket_at", "region"], buckets)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = decoded_versions(batch).persist()
-        try:
-            done = self.orders.apply(batch_id, incoming, _newest_version, ORDER_STATE_SCHEMA)
-            if done is None or self.bucket_seconds is None:
-                return
-            old, new = done
-            changed = incoming.select("id").distinct()
-            before = old.join(changed, "id", "left_semi")
-            after = new.join(changed, "id", "left_semi")
-            deltas = _contributions(before, self.bucket_seconds, -1).unionByName(
-                _contributions(after, self.bucket_seconds, 1)
-            ).groupBy("bucket_at", "region").agg(
-                F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
-            ).persist()
-            try:
-                self.metrics.apply(batch_id, deltas, _add_deltas, METRIC_SCHEMA)
-            finally:
-                deltas.unpersist()
-        finally:
-            incoming.unpersist()
-
-    def run(self, source: DataFrame, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
-        writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-        return writer.start()
-
-    def current_orders(self) -> DataFrame:
-        """Live orders of the state: one row per order whose newest version is not a delete."""
-        return self.orders.read(ORDER_STATE_SCHEMA).where(~F.col("deleted")).select(
-            "id", "customer_id", "status", "total", "region", "created_at", "version_ts_ms", "version_seq"
-        )
-
-    def current_metrics(self) -> DataFrame:
-        """Orders and header revenue per (bucket, region); empty buckets are absent."""
-        return self.metrics.read(METRIC_SCHEMA).where(F.col("orders") > 0).select(
-            "bucket_at", "region", "orders", F.round("revenue", 2).cast("double").alias("revenue_eur")
-        )
-
-
-def run_order_stream(
-    spark: SparkSession, source_path: str, work_dir: str, bucket_seconds: int | None = None,
-    max_files: int | None = None,
-) -> OrderStreamJob:
-    """Drain the order log at ``source_path`` into the state under ``work_dir`` (resumable)."""
-    schema = spark.read.parquet(source_path).schema
-    job = OrderStreamJob(spark, f"{work_dir}/state", bucket_seconds)
-    query = job.run(read_order_stream(spark, source_path, schema, max_files), f"{work_dir}/checkpoint")
-    query.awaitTermination()
-    return job
+def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process all that has arrived since the last run, then stop."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def run_order_state(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None) -> DataFrame:
+    """Bring the order state under ``work_dir`` up to date with the log at ``source``; the live orders."""
+    table = order_table(spark, f"{work_dir}/orders")
+    drain(keep_order_state(read_stream(spark, source, max_files), table), f"{work_dir}/orders_checkpoint")
+    return live_orders(table)
+
+
+def run_order_metrics(spark: SparkSession, source: str, work_dir: str, bucket_seconds: int = 60,
+                      max_files: int | None = None) -> DataFrame:
+    """Bring the metrics under ``work_dir`` up to date with the log at ``source``; orders per (bucket, region)."""
+    table = metric_table(spark, f"{work_dir}/metrics")
+    stream = keep_order_metrics(read_stream(spark, source, max_files), table, bucket_seconds)
+    drain(stream, f"{work_dir}/metrics_checkpoint")
+    return order_metrics(table)
 
 
 # -- entry points over a data folder ------------------------------------------------------
 
 
 def stream_shop_state_at(spark: SparkSession, base: str) -> DataFrame:
-    job = run_order_stream(spark, stream_path(table_path(base, "order_log")), new_run_dir(spark, "order_state"))
-    return job.current_orders()
+    return run_order_state(spark, stream_path(table_path(base, "order_log")), new_run_dir(spark, "order_state"))
 
 
 def stream_order_metrics_at(spark: SparkSession, base: str) -> DataFrame:
-    job = run_order_stream(
-        spark, stream_path(table_path(base, "order_log")), new_run_dir(spark, "order_metrics"), bucket_seconds=60
-    )
-    return job.current_metrics()
+    return run_order_metrics(spark, stream_path(table_path(base, "order_log")), new_run_dir(spark, "order_metrics"))
