@@ -43,3 +43,11 @@ def test_metric_query_pivot_cells_match_groups(spark):
     for row in wide.collect():
         for s in statuses:
             assert row[s] == long.get((row.product_category, s))
+
+
+def test_metric_query_returns_every_group_and_sorts_pivots(spark):
+    fact = models.order_lines(read_shop(spark, data_dir("0.01")))
+    assert bi.metric_query(fact, ["order_id"], ["units_sold"]).count() == fact.select("order_id").distinct().count() > 500
+    wide = bi.metric_query(fact, ["product_category"], ["units_sold"], sorts=[("units_sold", True)], pivot="order_status")
+    largest = [max(v for v in row[1:] if v is not None) for row in wide.collect()]
+    assert largest == sorted(largest, reverse=True)

@@ -75,9 +75,9 @@ def test_logical_types(spark):
                                     ("odd", "UNKNOWN")]
 
 
-def _resolve(spark, cls, topic, prefix="", source_db="", sink_db=""):
+def _resolve(spark, cls, topic, prefix="", source_db="", sink_db="", namespace="kafka-connect", servers="kafka:9092"):
     conf = spark.createDataFrame(
-        [("c", cls, "kafka-connect", "", prefix, source_db, "", sink_db, "kafka:9092")],
+        [("c", cls, namespace, "", prefix, source_db, "", sink_db, servers)],
         "connector string, connector_class string, namespace string, source_namespace string, source_prefix string, "
         "source_database string, sink_namespace string, sink_database string, bootstrap_servers string",
     )
@@ -120,3 +120,8 @@ def test_run_ids_shared_within_topic_and_distinct_across(spark):
     edges = lineage.identity_column_lineage_at(spark, base)
     running = ev.where("event_type = 'RUNNING'").groupBy().sum("column_edges").first()[0]
     assert running == edges.count()
+
+
+def test_empty_connector_settings_take_their_defaults(spark):
+    row = _resolve(spark, "example.SearchSink", "shop.public.orders", namespace="", servers="")
+    assert (row.input_namespace, row.output_namespace) == ("kafka://kafka:9092", "kafka-connect")

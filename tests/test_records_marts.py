@@ -80,3 +80,17 @@ def test_kafka_rows_map_to_records(spark):
     assert recs[1].record_value is None and recs[1].value_schema is None
     changes = records.unwrap(spark.createDataFrame(recs)).collect()
     assert [(c.op, c.source_ts_ms) for c in changes] == [("c", 5)]
+
+
+def test_connect_decimals_of_any_length(spark):
+    import base64
+    from decimal import Decimal
+
+    units = [0, 1, -1, 127, -128, 255, -256, 2**63 - 1, -(2**63), 2**64, -(2**71) - 5, 2**119 - 1, -(2**119), 10**38 - 1, 1 - 10**38]
+    encoded = [(str(u), base64.b64encode(u.to_bytes(size, "big", signed=True)).decode())
+               for u in units for size in {u.bit_length() // 8 + 1, 17}]
+    # These have more than 38 digits.
+    encoded += [("", base64.b64encode(u.to_bytes(17, "big", signed=True)).decode()) for u in (10**38, -(10**38), 2**130)]
+    rows = spark.createDataFrame(encoded, "units string, value string")
+    for r in rows.withColumn("decoded", records.connect_decimal(F.col("value"), 2)).collect():
+        assert r.decoded == (Decimal(r.units + "e-2") if r.units else None)

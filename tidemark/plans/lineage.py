@@ -131,7 +131,9 @@ def _qualified(database: Column, name: Column) -> Column:
 
 def resolve_datasets(pairs: DataFrame, connectors: DataFrame) -> DataFrame:
     """Job name and input/output datasets of each (connector, topic) pair."""
-    conf = broadcast_if_small(connectors)
+    defaults = {"namespace": "kafka-connect", "bootstrap_servers": "kafka:9092"}
+    unset = {c: F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(value)) for c, value in defaults.items()}
+    conf = broadcast_if_small(connectors.withColumns(unset))
     df = pairs.select("connector", "topic").join(conf, "connector")
     cls = F.col("connector_class")
     sink = F.lower(cls).contains("sink")
@@ -207,7 +209,7 @@ def lineage_events(first: DataFrame, datasets: DataFrame, fields: DataFrame) ->
                                 F.col("input_namespace").alias("namespace"), F.col("input_name").alias("name"),
                                 f["name"].alias("field"),
                                 F.array(F.struct(F.lit("DIRECT").alias("type"), F.lit("IDENTITY").alias("subtype"),
-                                                 F.lit("Column passed through without transformation")
+                                                 F.lit("Same value in both columns")
                                                  .alias("description"))).alias("transformations"),
                             )
                         ).alias("inputFields")

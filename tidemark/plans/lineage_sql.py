@@ -11,12 +11,14 @@ WHERE rn = 1
 # Job and dataset names of each (connector, topic) pair with a schema.
 RESOLVE_DATASETS_SQL = """
 WITH pairs AS (SELECT DISTINCT connector, topic FROM cdc_records WHERE topic IS NOT NULL AND value_schema IS NOT NULL),
+k AS (SELECT * REPLACE (coalesce(nullif(namespace, ''), 'kafka-connect') AS namespace,
+                        coalesce(nullif(bootstrap_servers, ''), 'kafka:9092') AS bootstrap_servers) FROM connectors),
 c AS (SELECT p.topic, k.*,
              contains(lower(connector_class), 'sink') AS is_sink,
              starts_with(connector_class, 'io.debezium.') AS is_debezium,
              CASE WHEN len(string_split(p.topic, '.')) >= 3
                   THEN string_split(p.topic, '.')[-2] || '.' || string_split(p.topic, '.')[-1] ELSE p.topic END AS last_two
-      FROM pairs p JOIN connectors k USING (connector)),
+      FROM pairs p JOIN k USING (connector)),
 n AS (SELECT *,
         CASE WHEN source_database <> '' THEN source_database || '.' ELSE '' END ||
         CASE WHEN is_debezium THEN last_two
