@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from conftest import assert_same_rows, data_dir
 
 from tidemark.plans import maintenance as m
 from tidemark.plans import maintenance_sql as sql
+from tidemark.plans.shop import read_shop
+from tidemark.sources.tables import read_table
 
 CASES = [
     (m.insert_if_absent_at, sql.INSERT_IF_ABSENT_SQL),
@@ -61,8 +64,6 @@ def test_insert_if_absent_keeps_target_and_first_newcomer(spark):
 
 
 def test_repricing_rounds_half_up_and_keeps_unlisted(spark):
-    from decimal import Decimal
-
     # Made-up live products: (id, price); one price did not decode.
     products = spark.createDataFrame(
         [(1, Decimal("1.00")), (2, Decimal("19.99")), (3, None), (4, Decimal("2.50"))],
@@ -95,3 +96,18 @@ def test_status_transitions_across_chunks_match_a_loop(spark):
             if a != b:
                 want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+
+
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_new_prices_row_by_row(spark, sf):
+    base = data_dir(sf)
+    factors = {}
+    for r in read_table(spark, base, "price_factors").collect():
+        if r.factor is not None:
+            factors[r.product_id] = max(r.factor, factors.get(r.product_id, r.factor))
+    found = m.apply_repricing_at(spark, base).collect()
+    assert len(found) == read_shop(spark, base).live().products.count()
+    for r in found:
+        listed = r.old_price is not None and r.product_id in factors
+        new = (r.old_price * factors[r.product_id]).quantize(Decimal("0.01"), ROUND_HALF_UP) if listed else r.old_price
+        assert r.new_price == new

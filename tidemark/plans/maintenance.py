@@ -153,8 +153,9 @@ def apply_repricing(products: DataFrame, factors: DataFrame) -> DataFrame:
     """New price = round half-up(price x factor, 2) for listed products; others keep their price.
 
     ``products`` is the live, decoded product state; ``factors`` is (product_id, factor).
+    A product that is listed more than once takes its highest factor.
     """
-    f = factors.select("product_id", F.col("factor").cast("decimal(12,6)").alias("factor"))
+    f = factors.groupBy("product_id").agg(F.max("factor").cast("decimal(12,6)").alias("factor"))
     joined = products.select(F.col("id").alias("product_id"), F.col("price").alias("old_price")).join(
         f, "product_id", "left"
     )
@@ -182,3 +183,7 @@ def inventory_levels_at(spark: SparkSession, base: str) -> DataFrame:
 
 def status_transitions_at(spark: SparkSession, base: str) -> DataFrame:
     return status_transitions(read_table(spark, base, "order_log"))
+
+
+def apply_repricing_at(spark: SparkSession, base: str) -> DataFrame:
+    return apply_repricing(read_shop(spark, base).live().products, read_table(spark, base, "price_factors"))
