@@ -44,6 +44,26 @@ def test_similar_texts_are_grouped(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_brute_force(rows)
 
 
+def test_every_link_within_a_group_is_counted(spark, monkeypatch):
+    random.seed(6)
+    words = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(60):
+        copy = list(words)
+        for _ in range(i % 5):
+            copy[random.randrange(150)] = f"z{i}"
+        rows.append((i, " ".join(copy)))
+    rows += [(60, "one of its own"), (61, None), (62, "two alike"), (63, "Two  alike")]
+    shingles = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := (t or "").lower().split()) else set() for i, t in rows}
+    expected = {
+        i: sum(i != j and bool(a) and 100 * len(a & b) >= 80 * len(a | b) for j, b in shingles.items()) for i, a in shingles.items()
+    }
+    for chunk in (256, 7):
+        monkeypatch.setattr(shingle_join, "CHUNK_CLASSES", chunk)
+        found = shingle_join.group_similar(spark.createDataFrame(rows, "doc_id long, text string"), links=True).collect()
+        assert {r.doc_id: r.n_links for r in found} == expected
+
+
 def test_no_texts(spark):
     assert shingle_join.group_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

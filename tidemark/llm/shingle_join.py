@@ -20,12 +20,18 @@ Sets that share a key are compared exactly, unless short sketches of the two
 already show too many differences. Equal sets are one class from the
 start and near copies join a group through one of its members, so a large group
 never costs all its pairs; what is still apart afterwards is compared in full.
+
+No link leaves its group, so the links are counted group by group. A large group
+is cut into chunks, and each pair of chunks is one matrix product that yields the
+common shingles of all its pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +51,8 @@ PARTNER_COST = 48
 # at least as many shingles as their sketches do in bits.
 SKETCH_WORDS = 16
 SKETCH = "struct<size:long," + ",".join(f"w{i}:long" for i in range(SKETCH_WORDS)) + ">"
+# A group is cut into chunks of about so many classes and so many shingles at most when links are counted.
+CHUNK_CLASSES, CHUNK_SHINGLES = 256, 1 << 17
 _M1, _M2, _M3 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -274,12 +282,79 @@ def _between_groups(links: DataFrame, grouped: DataFrame) -> DataFrame:
     return links
 
 
-def group_similar(texts: DataFrame) -> DataFrame:
+def common_shingles(a: list[np.ndarray], b: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many shingles each set of ``a`` shares with each set of ``b``."""
+    ends = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])) for sets in (a, b)]
+    shared = np.intersect1d(ends[0][0], ends[1][0])
+    common = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, len(shared), width):
+        part, held = shared[at : at + width], []
+        for (shingles, rows), sets in zip(ends, (a, b)):
+            place = np.minimum(np.searchsorted(part, shingles), len(part) - 1)
+            found = part[place] == shingles
+            held.append(np.zeros((len(sets), len(part)), np.float32))
+            held[-1][rows[found], place[found]] = 1
+        common += held[0] @ held[1].T
+    return common
+
+
+def _members(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """(cell, chunk, class, copies, shingles) of each row."""
+    sets, columns = batch["shingles"], [batch[c].to_pylist() for c in ("root", "low", "high", "chunk", "class", "copies")]
+    ends = sets.offsets.to_numpy() - sets.offsets[0].as_py()
+    shingles = sets.flatten().to_numpy()
+    for i, (root, low, high, chunk, name, copies) in enumerate(zip(*columns)):
+        yield (root, low, high), chunk, name, copies, shingles[ends[i] : ends[i + 1]]
+
+
+def _linked_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each class the documents of the classes it links with, in the cells of this task; rows come sorted by cell."""
+    linked: Counter[int] = Counter()
+    rows = (row for batch in batches if batch.num_rows for row in _members(batch))
+    for (_, low, high), cell in groupby(rows, key=lambda row: row[0]):
+        chunks: dict[int, list[tuple]] = {low: [], high: []}
+        for _, chunk, *member in cell:
+            chunks[chunk].append(member)
+        if not (chunks[low] and chunks[high]):
+            continue
+        (names_a, copies_a, a), (names_b, copies_b, b) = (list(zip(*chunks[c])) for c in (low, high))
+        sizes = np.add.outer([len(s) for s in a], [len(s) for s in b])
+        links = 180 * common_shingles(a, b).astype(np.int64) >= 80 * sizes
+        if low == high:
+            np.fill_diagonal(links, False)
+        else:
+            linked.update(dict(zip(names_b, (np.array(copies_a) @ links).tolist())))
+        linked.update(dict(zip(names_a, (links @ np.array(copies_b)).tolist())))
+    yield pa.record_batch([pa.array(x, pa.int64()) for x in (list(linked), list(linked.values()))], ["class", "linked"])
+
+
+def count_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """(class, linked): how many documents hold another set that links with the class.
+
+    ``groups`` has (class, root, copies). All pairs of a group are compared, in
+    cells of two chunks each, so that a large group is spread over many tasks.
+    """
+    sized = groups.join(sets.select("class", F.col("sketch.size").alias("size")), "class")
+    chunks = F.greatest(F.ceil(F.count("*") / CHUNK_CLASSES), F.ceil(F.sum("size") / CHUNK_SHINGLES))
+    cut = sized.groupBy("root").agg(F.count("*").alias("n"), chunks.alias("chunks")).where("n > 1").drop("n")
+    dealt = groups.join(cut, "root").withColumn("chunk", F.pmod(F.xxhash64("class"), "chunks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("other")
+    cells = dealt.select("root", "class", "copies", "chunk", other).select(
+        "root", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "class", "copies"
+    )
+    cell = ["root", "low", "high"]
+    members = cells.join(sets.select("class", "shingles"), "class").repartition(*cell).sortWithinPartitions(*cell)
+    found = members.mapInArrow(_linked_copies, "class long, linked long")
+    return found.groupBy("class").agg(F.sum("linked").alias("linked"))
+
+
+def group_similar(texts: DataFrame, links: bool = False) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``texts`` (doc_id, text).
 
     ``component_id`` is the smallest id that links reach, the row's own
     included. Texts without words have no shingles and only their own id.
-    Repeated rows and copies are one class; each row is returned.
+    Repeated rows and copies are one class; each row is returned. With ``links``,
+    ``n_links`` says how many other rows the row itself links with.
     """
     scratch = Scratch(texts.sparkSession, "shingle_join")
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -299,17 +374,22 @@ def group_similar(texts: DataFrame) -> DataFrame:
     samples = classes.join(wanted, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     chosen = texts.join(broadcast_if_small(samples), "doc_id").select("class", "text")
     sets = chosen.mapInArrow(_sets, f"class long, sketch {SKETCH}, shingles array<long>").dropDuplicates(["class"])
-    roots = link_classes(keyed, scratch.save(sets))
-
-    grouped = classes.join(roots, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "class").alias("root")
-    )
+    sets = scratch.save(sets)
+    roots = link_classes(keyed, sets)
+
+    columns = ["doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id")]
+    if links:
+        copies = classes.where("class IS NOT NULL").groupBy("class").agg(F.count("*").alias("copies"))
+        linked = count_links(roots.join(copies, "class"), sets)
+        counts = copies.join(linked, "class", "left").join(roots, "class", "left")
+        n_links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
+        roots = counts.select("class", "root", n_links.alias("n_links"))
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    grouped = classes.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     lowest = grouped.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("lowest"))
-    return grouped.join(lowest, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id")
-    )
+    return grouped.join(lowest, "root", "left").select(*columns)
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
-    """Shingle count and near-duplicate group of every document."""
-    return group_similar(read_table(spark, base, "documents"))
+    """Shingle count, near-duplicate group and number of links of every document."""
+    return group_similar(read_table(spark, base, "documents"), links=True)
