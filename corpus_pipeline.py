@@ -25,13 +25,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id, once."""
-    groups = shingle_join.group_similar(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    # Rows without an id are kept; rows that repeat an id are reduced to one.
-    kept = docs.join(copies, "doc_id", "left_anti")
-    repeated = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    keys = decontamination.TEXT_KEY
+    # Rows without an id are kept; rows that repeat both id and text are reduced to one.
+    rows = shingle_join.similar_rows(docs).where("doc_id IS NOT NULL")
+    row = F.struct("doc_id", *keys)
+    first = rows.where("root IS NOT NULL").groupBy("root").agg(F.min(row).alias("first"))
+    copies = rows.join(first, "root").where(row != F.col("first")).select(*keys).distinct()
+    kept = decontamination.keyed(docs).join(copies, keys, "left_anti")
+    repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
+    once = kept.join(repeated, keys, "left_semi").dropDuplicates(keys)
+    return kept.join(repeated, keys, "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import components, decontamination, shingle_join
 
 
@@ -64,6 +65,14 @@ def test_every_link_within_a_group_is_counted(spark, monkeypatch):
         assert {r.doc_id: r.n_links for r in found} == expected
 
 
+def test_different_texts_with_one_id_stay_apart(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, b), (1, b), (2, a + " end"), (3, c), (3, b + " end"), (None, c), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (3, c), (None, c), (4, None), (4, "")])
+
+
 def test_no_texts(spark):
     assert shingle_join.group_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.decontamination import TEXT_KEY, keyed
 from tidemark.llm.scratch import Scratch
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.sources.tables import read_table
@@ -186,7 +187,8 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [(len(s), set_class(s) if len(s) else None) for s in shingler.sets(batch["text"])]
         sizes, classes = (pa.array(x, pa.int64()) for x in zip(*found)) if found else (pa.array([], pa.int64()),) * 2
-        yield pa.record_batch([batch["doc_id"], sizes, classes], ["doc_id", "n_shingles", "class"])
+        kept = ["doc_id", *TEXT_KEY]
+        yield pa.record_batch([*(batch[c] for c in kept), sizes, classes], [*kept, "n_shingles", "class"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -348,17 +350,17 @@ def count_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
     return found.groupBy("class").agg(F.sum("linked").alias("linked"))
 
 
-def group_similar(texts: DataFrame, links: bool = False) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``texts`` (doc_id, text).
+def similar_rows(texts: DataFrame, links: bool = False) -> DataFrame:
+    """(doc_id, id_key, text_key, n_shingles, root) for every row of ``texts`` (doc_id, text).
 
-    ``component_id`` is the smallest id that links reach, the row's own
-    included. Texts without words have no shingles and only their own id.
-    Repeated rows and copies are one class; each row is returned. With ``links``,
+    Rows that links join have one ``root``; it is null for texts without words.
+    The two keys tell rows apart that have the same id or none. With ``links``,
     ``n_links`` says how many other rows the row itself links with.
     """
     scratch = Scratch(texts.sparkSession, "shingle_join")
-    texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    classes = scratch.save(texts.mapInArrow(_classes, "doc_id long, n_shingles long, class long"))
+    texts = keyed(texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    columns = "doc_id long, id_key long, text_key long, n_shingles long, class long"
+    classes = scratch.save(texts.mapInArrow(_classes, columns))
 
     # One shuffle by key; the count and the rows of shared keys both read it.
     by_key = texts.select("text").mapInArrow(_keys, "key long, class long").repartition("key")
@@ -368,25 +370,39 @@ def group_similar(texts: DataFrame, links: bool = False) -> DataFrame:
     costliest = Window.partitionBy("class", F.col("key").bitwiseAND(1)).orderBy(F.desc("n"), "key")
     ranked = members.withColumn("rank", F.row_number().over(costliest))
     spare = F.shiftright(F.col("key").bitwiseAND(255), 1)
-    keyed = scratch.save(ranked.where(F.col("rank") > spare).select("key", "class"))
+    indexed = scratch.save(ranked.where(F.col("rank") > spare).select("key", "class"))
 
-    wanted = keyed.select("class").distinct()
-    samples = classes.join(wanted, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    chosen = texts.join(broadcast_if_small(samples), "doc_id").select("class", "text")
+    wanted = indexed.select("class").distinct()
+    samples = classes.join(wanted, "class").groupBy("class").agg(F.min(F.struct(*TEXT_KEY)).alias("sample"))
+    samples = samples.select("class", "sample.*")
+    chosen = texts.join(broadcast_if_small(samples), TEXT_KEY).select("class", "text")
     sets = chosen.mapInArrow(_sets, f"class long, sketch {SKETCH}, shingles array<long>").dropDuplicates(["class"])
     sets = scratch.save(sets)
-    roots = link_classes(keyed, sets)
+    roots = link_classes(indexed, sets)
 
-    columns = ["doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id")]
     if links:
         copies = classes.where("class IS NOT NULL").groupBy("class").agg(F.count("*").alias("copies"))
         linked = count_links(roots.join(copies, "class"), sets)
         counts = copies.join(linked, "class", "left").join(roots, "class", "left")
         n_links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
         roots = counts.select("class", "root", n_links.alias("n_links"))
-        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
     grouped = classes.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    return grouped.drop("class")
+
+
+def group_similar(texts: DataFrame, links: bool = False) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``texts`` (doc_id, text).
+
+    ``component_id`` is the smallest id that links reach, the row's own
+    included. Texts without words have no shingles and only their own id.
+    Repeated rows and copies are one class; each row is returned. With ``links``,
+    ``n_links`` says how many other rows the row itself links with.
+    """
+    grouped = similar_rows(texts, links)
     lowest = grouped.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("lowest"))
+    columns = ["doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id")]
+    if links:
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return grouped.join(lowest, "root", "left").select(*columns)
 
 
