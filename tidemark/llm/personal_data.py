@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, payment cards and phone numbers with a plus
 sign are matched by format and check rules. Generators with high recall then
 propose further, overlapping spans: numbers written like phone, card, account
-or identity numbers, and addresses with a spelled-out "at" and "dot". Boosted
+or identity numbers, and addresses with a spelled-out "at" or "dot". Boosted
 trees score every proposal by its format and the words before it, calibrated to
 a probability, and those above a threshold are added. The trees learn from
 labelled templates whose digits are drawn anew for each training row.
@@ -30,15 +30,18 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone")
 
 NUMBER_LIKE = r"(?<![A-Za-z0-9.,])(?:[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}|[(+]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,24})(?![A-Za-z0-9])"
+SPELLED_DOT = r"\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?"
+# After a spelled-out "at" the dots may be plain ones.
 ADDRESS_LIKE = (
-    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:\(at\)|\[at\]|\x20at\x20|@)\x20?[A-Za-z0-9-]{1,63}+"
-    r"(?:\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?[A-Za-z0-9-]{2,63}+)+"
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:"
+    rf"(?:\(at\)|\[at\]|\x20at\x20)\x20?[A-Za-z0-9-]{{1,63}}+(?:(?:\.|{SPELLED_DOT})[A-Za-z0-9-]{{2,63}}+)+"
+    rf"|@\x20?[A-Za-z0-9-]{{1,63}}+(?:{SPELLED_DOT}[A-Za-z0-9-]{{2,63}}+)+)"
 )
 CONTEXT = 40
 PERSONAL_WORDS = r"(?i)phone|call|tel|mobil|fax|card|account|iban|konto|compte|cuenta|ssn|social|passport|mail|contact|reach|write"
 OTHER_WORDS = r"(?i)order|invoice|version|isbn|issn|page|serial|model|item|ticket|date|year|price|total|batch|build|doi"
 MIN_PROBABILITY = 0.8
-FEATURES = ("digits", "letters", "separators", "groups", "longest_group", "personal", "other", "spelled", "dashes", "slashes")
+FEATURES = ("digits", "letters", "separators", "groups", "longest_group", "personal", "other", "spelled", "brackets", "dashes", "slashes")
 
 # Training templates; each # is a digit. The marked part is the proposed span.
 PERSONAL_TEMPLATES = (
@@ -47,12 +50,14 @@ PERSONAL_TEMPLATES = (
     "SSN <###-##-####>", "social security no <### ## ####>", "IBAN <DE## #### #### #### ####>",
     "account <FR## #### #### #### ####>", "passport <#########>", "contact <###.###.####>", "<###-###-####>",
     "<#### #### #### ####>", "write to <ann at mail dot com>", "mail <bob(at)mail(dot)org>", "<eve [at] host [dot] net>",
+    "<ann(at)example.com>", "<bob [at] mail.example.org>", "write to <eve at example.net>",
 )
 OTHER_TEMPLATES = (
     "order <##########>", "invoice <####-######>", "version <#.##.####.##>", "ISBN <978-#-##-######-#>",
     "ISSN <####-####>", "pages <####-####>", "date <20##-0#-1#>", "on <1#/0#/20##>", "serial <##############>",
     "ticket <########>", "years <1###-20##>", "total <### ### ###>", "batch <#######>", "build <20##0#1#.#>",
     "<20##-0#-1#>", "<########>", "<################>", "item <###-####-##>",
+    "<look at example.com>", "now <available at shop.example.org>", "see the page <is at example.net>",
 )
 
 
@@ -101,6 +106,7 @@ def proposal_features(found: Column, before: Column) -> Column:
         before.rlike(PERSONAL_WORDS).cast("double").alias("personal"),
         before.rlike(OTHER_WORDS).cast("double").alias("other"),
         found.rlike(r"(?i)\bat\b").cast("double").alias("spelled"),
+        count(r"[(\[]").alias("brackets"),
         count("-").alias("dashes"),
         count("/").alias("slashes"),
     )
