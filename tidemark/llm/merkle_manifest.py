@@ -54,17 +54,20 @@ def row_digest(*values: str | Column) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
-def build_trees(nodes: DataFrame, level: int, top_level: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def build_trees(
+    nodes: DataFrame, level: int, top_level: int, scratch: Scratch, carried: tuple[str, ...] = ()
+) -> tuple[list[DataFrame], DataFrame]:
     """Build the trees of ``nodes`` (tree, slot, size, digest, first, last), all at once.
 
     ``slot`` is a node's place among the ``size`` nodes of its tree, ``first`` and ``last``
-    the places of the leaves below it. Returns the links, numbered from ``level`` up, and one row per
-    tree with the digest of its top, which the last links reach as a node of ``top_level``.
+    the places of the leaves below it. Returns the links of each level, from ``level`` up, and one row per
+    tree with the digest of its top, which the last links reach as a node of ``top_level``. The
+    columns ``carried`` of the nodes are kept in the first table of links.
     """
     links, tops = [], []
     while not nodes.isEmpty():
         runs = nodes.groupBy("tree", F.shiftright("slot", LEVELS).alias("slot")).agg(
-            F.array_sort(F.collect_list(F.struct("slot", "digest", "first", "last"))).alias("members"),
+            F.array_sort(F.collect_list(F.struct("slot", "digest", "first", "last", *carried))).alias("members"),
             F.min("size").alias("size"), F.min("first").alias("above"), F.max("last").alias("above_last"),
         )
         runs = runs.withColumn("steps", F.expr(f"filter(sequence(0, {LEVELS - 1}), j -> shiftleft(1L, j) < size)"))
@@ -80,18 +83,19 @@ def build_trees(nodes: DataFrame, level: int, top_level: int, scratch: Scratch)
             " struct(built[j][shiftright(i, j) - 1] AS left, X'' AS right),"
             " struct(X'' AS left, coalesce(get(built[j], shiftright(i, j) + 1), X'') AS right)))"
         )
+        kept = "".join(f"m.{column} AS {column}, " for column in ("digest", *carried))
         links.append(runs.select(
             F.lit(level).alias("level"), F.expr(f"if(done, {top_level}, {level + 1})").alias("above_level"), "above",
             F.expr("if(done, array(top), array())").alias("passed"),
-            F.inline(F.expr(f"transform(members, (m, i) -> struct(m.first AS node, m.last AS last, {siblings} AS siblings))")),
+            F.inline(F.expr(f"transform(members, (m, i) -> struct({kept}m.first AS node, m.last AS last, {siblings} AS siblings))")),
         ))
         above = runs.select(
             "tree", "slot", F.expr(f"ceil(size / {1 << LEVELS})").alias("size"), F.col("top").alias("digest"),
             F.col("above").alias("first"), F.col("above_last").alias("last"), "done",
         )
         tops.append(above.where("done").drop("done"))
-        nodes, level = above.where("NOT done").drop("done"), level + 1
-    return _union(links), _union(tops)
+        nodes, level, carried = above.where("NOT done").drop("done"), level + 1, ()
+    return links, _union(tops)
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
@@ -120,10 +124,10 @@ def prove_rows(rows: DataFrame) -> DataFrame:
     leaves = scratch.save(number_rows(leaves, [F.asc("tree"), F.asc("id"), F.asc("leaf")], scratch))
     sizes = leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size"), F.min("place").alias("start"))
     by_tree = leaves.alias("l").join(sizes.alias("s"), F.expr("l.tree <=> s.tree")).select(
-        "l.tree", (F.col("place") - F.col("start")).alias("slot"), "size", F.col("leaf").alias("digest"),
+        "l.id", "l.presented", "l.tree", (F.col("place") - F.col("start")).alias("slot"), "size", F.col("leaf").alias("digest"),
         F.col("place").alias("first"), F.col("place").alias("last"),
     )
-    links, groups = build_trees(by_tree, GROUP_TREES, TOP_TREE, scratch)
+    (first, *links), groups = build_trees(by_tree, GROUP_TREES, TOP_TREE, scratch, ("id", "presented"))
     groups = number_rows(scratch.save(groups.drop("slot", "size")), [F.asc("tree")], scratch)
     top = groups.select(
         F.lit(None).cast("string").alias("tree"), F.col("place").alias("slot"), F.lit(groups.count()).alias("size"),
@@ -132,12 +136,11 @@ def prove_rows(rows: DataFrame) -> DataFrame:
     top_links, _ = build_trees(top, TOP_TREE, ROOT, scratch)
 
     shares = F.explode(F.expr(f"sequence(shiftright(node, {SHARE_BITS}), shiftright(last, {SHARE_BITS}))"))
-    upper = scratch.save(links.where("level > 0").unionByName(top_links).withColumn("share", shares).drop("last"))
-    first = links.where("level = 0").select(F.col("node").alias("place"), "siblings", "above_level", "above", "passed")
-    starts = scratch.save(leaves.join(first, "place").select(
-        "id", "leaf", F.shiftright("place", SHARE_BITS).alias("share"), F.col("passed").alias("tops"),
+    upper = scratch.save(_union([*links, *top_links]).withColumn("share", shares).drop("last", "digest"))
+    starts = first.select(
+        "id", F.col("digest").alias("leaf"), F.shiftright("node", SHARE_BITS).alias("share"), F.col("passed").alias("tops"),
         F.col("presented").alias("digest"), "siblings", "above_level", "above",
-    ))
+    )
     climbed = _climb(starts, upper, scratch)
     text = {name: F.lower(F.hex(value)) for name, value in {
         "leaf": F.col("leaf"), "subroot": F.col("tops")[0], "root": F.col("tops")[1], "folded_root": F.col("digest")}.items()}
