@@ -4,8 +4,8 @@ Every row is a leaf: a digest of its values. The leaves of a group form a tree i
 the order of their ids, and the groups' top digests form one more tree, whose top is the
 dataset's root. Nodes are joined two by two; a last one without a partner is hashed alone.
 
-The trees are built bottom-up, six levels at a time, from runs of 64 neighbours.
-What is kept of them are link rows: each leads from a node to its ancestor up to six levels
+The trees are built bottom-up, twelve levels at a time, from runs of 4,096 neighbours.
+What is kept of them are link rows: each leads from a node to its ancestor up to twelve levels
 above and holds the siblings on that way. A recursive query climbs these links from every
 leaf, collects the siblings (the leaf's proof) and folds the presented digest with them. The
 result equals the root only if the presented row is the one that the manifest was built from.
@@ -25,7 +25,7 @@ from tidemark.llm.numbering import number_rows
 from tidemark.llm.scratch import Scratch
 from tidemark.sources.tables import read_table
 
-LEVELS = 6
+LEVELS = 12
 SHARE_BITS = 12
 GROUP_TREES, TOP_TREE, ROOT = 0, 1000, 2000
 
