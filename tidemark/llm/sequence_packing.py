@@ -34,14 +34,24 @@ WORD_MODEL = "word_bpe_49k.json"
 ROOM = 4096
 # Pieces of over 1/n of a sequence are large, and dealt into so many groups.
 GROUPINGS = ((2, 1), (3, 128), (4, 40), (5, 16))
-CACHED_WORDS, CACHED_LENGTH = 200_000, 32
-# Python also splits texts at these four separators, which tokenizers take for symbols.
-SEPARATORS = re.compile("[\x1c-\x1f]")
-WHITE_SPACE = re.compile("[^\\S\x1c-\x1f]+")
-
-
-class WordIds(dict):
-    """Token ids of words as little-endian 32-bit numbers; frequent words are encoded once."""
+CACHED_RUNS, CACHED_LENGTH = 200_000, 32
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LATIN = "A-Za-zªµºÀ-ÖØ-öø-\u024f"
+SIGNS = "!-&(-@\\[-`{-~¡-©«-±´¶-¸»¿×÷\u2010-\u2027€"
+# Letters or signs; from an apostrophe (it may begin a token like 's) or any other character on, the rest of the word.
+RUNS = re.compile(f"(?:[{LATIN}]+|[{SIGNS}]+)(?:[^{SPACE}{LATIN}{SIGNS}][^{SPACE}]*)?|[^{SPACE}{LATIN}{SIGNS}][^{SPACE}]*")
+WORD = re.compile(f"[{LATIN}]+")
+# Byte-level vocabularies write bytes without a printable Latin-1 character as characters from 256 on.
+UNPRINTABLE = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(UNPRINTABLE)}
+
+
+class RunIds(dict):
+    """Token ids of texts, for a tokenizer that drops white space; frequent parts are encoded once.
+
+    No token crosses a white space, nor a change between Latin letters and digits or signs. So texts are
+    cut there, and the ids of the parts joined. Ids are little-endian 32-bit numbers.
+    """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -49,23 +59,33 @@ class WordIds(dict):
         self.model = Tokenizer.from_file(path)
         self.model.no_truncation()
         self.model.no_padding()
-        if self.encode(" a  b.\n") != self.encode("a") + self.encode("b."):
-            raise ValueError("the tokenizer keeps white space, so words cannot be encoded on their own")
+        self.special = [token.content for token in self.model.get_added_tokens_decoder().values()]
+        if self.encode(" ab  cd,1.\n") != b"".join(map(self.encode, ["ab", "cd", ",1."])):
+            raise ValueError("the tokenizer keeps white space, so texts cannot be encoded in parts")
+        self.merges = self.model.model
+        self.plain_words = all(self.encode(word) == self.encode_word(word.lower()) for word in ("Straße", "ÑANDÚ", "a"))
 
     def encode(self, text: str) -> bytes:
         return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a lower-case word of Latin letters, straight from the tokenizer's merges."""
+        symbols = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return np.array([token.id for token in self.merges.tokenize(symbols)], "<u4").tobytes()
+
+    def __missing__(self, run: str) -> bytes:
+        lower = run.lower()
+        ids = self.encode_word(lower) if self.plain_words and WORD.fullmatch(lower) else self.encode(run)
+        if len(run) <= CACHED_LENGTH:
+            if len(self) >= CACHED_RUNS:
                 self.clear()
-            self[word] = ids
+            self[run] = ids
         return ids
 
     def text_ids(self, text: str) -> bytes:
-        words = WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.__getitem__, words))
+        if any(token in text for token in self.special):
+            return self.encode(text)
+        return b"".join(map(self.__getitem__, RUNS.findall(text)))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, room: int = ROOM, end_id: int = 1, text: str = "text") -> DataFrame:
@@ -79,9 +99,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, room: int = ROOM, end_id: int
 
     @F.pandas_udf("array<binary>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words, end = WordIds(tokenizer), np.array([end_id], "<u4").tobytes()
+        runs, end = RunIds(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids = (words.text_ids(t or "") + end for t in batch)
+            ids = (runs.text_ids(t or "") + end for t in batch)
             yield pd.Series([[i[at : at + 4 * room] for at in range(0, len(i), 4 * room)] for i in ids])
 
     others = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
