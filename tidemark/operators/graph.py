@@ -1,15 +1,17 @@
 """Graph walks over edge tables, as iterated joins.
 
-A walk keeps a frontier of (start, node, depth) rows and a visited set of
-(start, node) pairs. Each round joins the frontier to the edges, drops pairs
-already visited (a left anti join) and adds the rest to the visited set, so
-cycles end the walk instead of looping and every reached node keeps its least
-depth. Every round's visited set is checkpointed to the cluster's checkpoint
-folder, which keeps the plan small and lets a lost executor recompute one
-round instead of the whole walk.
+A walk keeps a frontier of the rows it reached last. Each round joins the frontier to the edges,
+drops what was reached before (a left anti join) and continues with the rest, so cycles end the walk
+instead of looping and every node keeps its least depth. Only the new frontier is written each
+round, to the cluster's checkpoint folder, which keeps the plan small and lets a lost
+executor recompute one round instead of the whole walk.
 
 The number of rounds is the longest shortest path (plus one), not the graph
 size; the work per round is a shuffle join of the frontier with the edges.
+
+* :func:`reachable`      what every seed reaches: one row per (seed, node).
+* :func:`nearest_depth`  how far every node is from the nearest of many starts: one row per node.
+* :func:`base_ancestors` the source nodes that every node derives from.
 """
 
 from __future__ import annotations
@@ -26,6 +28,28 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _walk(edges: DataFrame, starts: DataFrame, keys: list[str], max_depth: int | None = None) -> DataFrame:
+    """All rows that ``starts`` (keys, depth) and steps along ``_src -> _dst`` lead to, each with its least depth.
+
+    The last of ``keys`` is the node; the others travel with it.
+    """
+    *carried, node = keys
+    frontier = _cut(starts)
+    visited, depth = frontier, 0 if max_depth is None else frontier.agg(F.max("depth")).first()[0] or 0
+    while not frontier.isEmpty() and (max_depth is None or depth < max_depth):
+        depth += 1
+        step = frontier.join(edges, F.col(node) == F.col("_src")).select(
+            *carried, F.col("_dst").alias(node), (F.col("depth") + 1).alias("depth")
+        )
+        frontier = _cut(step.distinct().join(visited, keys, "left_anti"))
+        visited = visited.unionByName(frontier)
+    return visited
+
+
+def _edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    return edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")).distinct()
+
+
 def reachable(
     edges: DataFrame,
     seeds: DataFrame,
@@ -38,37 +62,27 @@ def reachable(
     ``seeds`` has one column ``seed``. Returns (seed, reached, depth), depth
     >= 1; a seed is listed as reached only when a cycle leads back to it.
     """
-    e = edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")).distinct()
-    frontier = _cut(
-        seeds.select("seed").distinct().join(e, F.col("seed") == F.col("_src"))
-        .select("seed", F.col("_dst").alias("reached"), F.lit(1).alias("depth")).distinct()
-    )
-    visited = frontier
-    depth = 1
-    while frontier.limit(1).count() > 0 and (max_depth is None or depth < max_depth):
-        depth += 1
-        step = (
-            frontier.join(e, F.col("reached") == F.col("_src"))
-            .select("seed", F.col("_dst").alias("reached"))
-            .distinct()
-            .join(visited.select("seed", "reached"), ["seed", "reached"], "left_anti")
-            .withColumn("depth", F.lit(depth))
-        )
-        frontier = _cut(step)
-        visited = _cut(visited.unionByName(frontier))
-    return visited
+    e = _edges(edges, src, dst)
+    first = seeds.select("seed").distinct().join(e, F.col("seed") == F.col("_src"))
+    first = first.select("seed", F.col("_dst").alias("reached"), F.lit(1).alias("depth")).distinct()
+    return _walk(e, first, ["seed", "reached"], max_depth)
+
+
+def nearest_depth(edges: DataFrame, starts: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, depth) for every start and every node that they reach: the fewest edges from the nearest start.
+
+    ``starts`` has one column ``node``. All starts walk together, so the work does not grow with their number.
+    """
+    return _walk(_edges(edges, src, dst), starts.select("node").distinct().withColumn("depth", F.lit(0)), ["node"])
 
 
 def base_ancestors(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """For every node with an incoming edge, the source nodes (no incoming edge) it derives from.
 
-    Returns (node, base). Walks upstream from every node; a node on a cycle
-    with no way out to a source node yields nothing.
+    Returns (node, base). The source nodes hand themselves down layer by layer, so only pairs with a source node
+    are ever kept. A node that only cycles lead to has none.
     """
-    e = edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")).distinct()
-    targets = e.select(F.col("_dst").alias("seed")).distinct()
-    upstream = e.select(F.col("_dst").alias("src"), F.col("_src").alias("dst"))
-    walk = reachable(upstream, targets, src="src", dst="dst")
-    has_parent = e.select(F.col("_dst").alias("reached")).distinct()
-    bases = walk.join(has_parent, "reached", "left_anti")
-    return bases.select(F.col("seed").alias("node"), F.col("reached").alias("base"))
+    e = _edges(edges, src, dst)
+    sources = e.select("_src").join(e.select(F.col("_dst").alias("_src")), "_src", "left_anti")
+    walk = reachable(e, sources.select(F.col("_src").alias("seed")), src="_src", dst="_dst")
+    return walk.select(F.col("reached").alias("node"), F.col("seed").alias("base"))

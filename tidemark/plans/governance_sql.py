@@ -87,3 +87,23 @@ walk(dataset, field, anc_dataset, anc_field) AS (
 SELECT DISTINCT dataset, field, anc_dataset AS base_dataset, anc_field AS base_field FROM walk w
 WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.downstream = w.anc_dataset AND e.downstream_field = w.anc_field)
 """
+
+# Base columns counted by the tables on both sides.
+BASE_TABLE_LINEAGE_SQL = f"""
+SELECT dataset, base_dataset, count(DISTINCT field) AS field_count, count(DISTINCT base_field) AS base_field_count
+FROM ({BASE_COLUMN_LINEAGE_SQL}) GROUP BY ALL
+"""
+
+# Columns with the term Shop.Personal and what derives from them, by the least number of column edges.
+TRACE_PERSONAL_DATA_SQL = f"""
+WITH RECURSIVE marked AS (
+  SELECT DISTINCT urn, "column" FROM ({APPLY_GLOSSARY_SQL}) WHERE term_id = 'Shop.Personal' AND "column" IS NOT NULL),
+walk(urn, "column", hops) AS (
+  SELECT urn, "column", 0 FROM marked
+  UNION
+  SELECT e.downstream, e.downstream_field, w.hops + 1
+  FROM walk w JOIN catalog_edges e ON e.upstream = w.urn AND e.upstream_field = w."column" AND e.downstream_field IS NOT NULL
+  WHERE w.hops < 30)
+SELECT urn, "column", min(hops) = 0 AS marked, min(hops) AS hops, urn IN (SELECT urn FROM catalog_datasets) AS listed
+FROM walk GROUP BY urn, "column"
+"""

@@ -15,6 +15,8 @@ appends a record twice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +64,13 @@ def append_changes(spark: SparkSession, rows: DataFrame, root: str, batch_id: in
         path = f"{root}/{target}"
         seen = _existing(spark, path, batch_id)
         if seen is not None:
-            # Only offsets at or above the batch's lowest can repeat one of its records; the
-            # bound reaches the Parquet scan, so older row groups of the replica are skipped.
-            low = part.agg(F.min("kafka_offset")).first()[0]
-            seen = seen.where(F.col("kafka_offset") >= F.lit(low))
+            # Only offsets at or above the batch's lowest of a topic partition can repeat one of its records;
+            # the bounds reach the Parquet scan, so older row groups of the replica are skipped.
+            lows = part.groupBy("topic", "kafka_partition").agg(F.min("kafka_offset").alias("low")).collect()
+            seen = seen.where(reduce(or_, (
+                (F.col("topic") == r.topic) & (F.col("kafka_partition") == r.kafka_partition) & (F.col("kafka_offset") >= r.low)
+                for r in lows
+            )))
             typed = typed.join(seen, list(RECORD_ID), "left_anti")
         typed.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return targets
@@ -83,19 +88,24 @@ def append_replica(
     """Append the second-hop topics seen by ``connector`` to one replica table per target.
 
     Returns one row per appended record: target, partition, offset, op, delete
-    flag and the image's primary key.
+    flag and the image's primary key. Without a matching record there are none.
     """
     seen = records.where((F.col("connector") == connector) & F.col("topic").rlike(f"^(?:{prefix_regex})$"))
-    rows = change_rows(seen, prefix_regex)
-    targets = append_changes(spark, rows, root, batch_id)
-    out = None
+    rows = change_rows(seen, prefix_regex).persist()
+    try:
+        targets = append_changes(spark, rows, root, batch_id)
+    finally:
+        rows.unpersist()
+    out = spark.createDataFrame(
+        [], "target string, kafka_partition int, kafka_offset long, op string, deleted string, key_id long"
+    )
     for t in targets:
         key = PRIMARY_KEYS.get(t)
         df = read_replica(spark, root, t).select(
             F.lit(t).alias("target"), "kafka_partition", "kafka_offset", "op", "deleted",
             (F.col(key).cast("long") if key else F.lit(None).cast("long")).alias("key_id"),
         )
-        out = df if out is None else out.unionByName(df)
+        out = out.unionByName(df)
     return out
 
 
@@ -125,7 +135,7 @@ class ReplicaStreamJob:
 
     def summary(self, tables: Sequence[str]) -> DataFrame:
         """Per (replica, table): change rows appended and distinct primary keys."""
-        out = None
+        out = self.spark.createDataFrame([], "replica string, table_name string, rows long, keys long")
         for replica in REPLICAS:
             for t in tables:
                 df = read_if_exists(self.spark, f"{self.root}/{replica}/{t}")
@@ -135,7 +145,7 @@ class ReplicaStreamJob:
                 row = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")).select(
                     F.lit(replica).alias("replica"), F.lit(t).alias("table_name"), "rows", "keys"
                 )
-                out = row if out is None else out.unionByName(row)
+                out = out.unionByName(row)
         return out
 
 
