@@ -28,16 +28,15 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _walk(edges: DataFrame, starts: DataFrame, keys: list[str], max_depth: int | None = None) -> DataFrame:
+def _walk(edges: DataFrame, starts: DataFrame, keys: list[str], rounds: int | None = None) -> DataFrame:
     """All rows that ``starts`` (keys, depth) and steps along ``_src -> _dst`` lead to, each with its least depth.
 
-    The last of ``keys`` is the node; the others travel with it.
+    The last of ``keys`` is the node; the others travel with it. ``rounds`` limits the number of steps.
     """
     *carried, node = keys
-    frontier = _cut(starts)
-    visited, depth = frontier, 0 if max_depth is None else frontier.agg(F.max("depth")).first()[0] or 0
-    while not frontier.isEmpty() and (max_depth is None or depth < max_depth):
-        depth += 1
+    visited = frontier = _cut(starts)
+    while rounds != 0 and not frontier.isEmpty():
+        rounds = None if rounds is None else rounds - 1
         step = frontier.join(edges, F.col(node) == F.col("_src")).select(
             *carried, F.col("_dst").alias(node), (F.col("depth") + 1).alias("depth")
         )
@@ -65,7 +64,7 @@ def reachable(
     e = _edges(edges, src, dst)
     first = seeds.select("seed").distinct().join(e, F.col("seed") == F.col("_src"))
     first = first.select("seed", F.col("_dst").alias("reached"), F.lit(1).alias("depth")).distinct()
-    return _walk(e, first, ["seed", "reached"], max_depth)
+    return _walk(e, first, ["seed", "reached"], None if max_depth is None else max(0, max_depth - 1))
 
 
 def nearest_depth(edges: DataFrame, starts: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
