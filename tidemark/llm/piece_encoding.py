@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ SPACE = "▁"
 WORD = r"\n|▁*[^▁\n]+|▁+"
 MIN_SHARE = 1e-6
 MAX_WORD = 48
+RARE_WORDS = 200_000
 
 
 def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
@@ -89,6 +91,22 @@ def frequent_words(texts: DataFrame, text: str = "text", min_share: float = MIN_
     return counted.where((F.col("count") >= max(2, total * min_share)) & (F.length("word") <= MAX_WORD)).select("word")
 
 
+class WordIds(dict):
+    """The ids of words as 32-bit numbers: the frequent words', and a bounded number of rare ones from the library."""
+
+    def __init__(self, model, frequent: dict[str, bytes]) -> None:
+        super().__init__(frequent)
+        self.model, self.frequent = model, frequent
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= len(self.frequent) + RARE_WORDS:
+            self.clear()
+            self.update(self.frequent)
+        # The library puts a mark before a text; a line feed in front keeps it away from the word.
+        self[word] = ids = np.array(self.model.encode("\n" + word)[2:], "i4").tobytes()
+        return ids
+
+
 def encode_pieces(texts: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """Add ``pieces``, the ids of the whole text without added tokens, to each row.
 
@@ -96,31 +114,21 @@ def encode_pieces(texts: DataFrame, model_path: str, text: str = "text") -> Data
     executor. A column named ``pieces`` is replaced.
     """
     spark = texts.sparkSession
-    encoded = encode_words(frequent_words(texts, text), piece_table(spark, model_path))
-    known = spark.sparkContext.broadcast({r["word"]: r["parts"] for r in encoded.collect()})
+    model = load_pieces(model_path)
+    frequent = {}
+    for word, parts in encode_words(frequent_words(texts, text), piece_table(spark, model_path)).toLocalIterator():
+        ids = [model.piece_to_id(part) for part in parts]
+        if model.unk_id() not in ids:  # else it has characters that are spelled in bytes
+            frequent[word] = np.array(ids, "i4").tobytes()
+    known = spark.sparkContext.broadcast(frequent)
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load_pieces(model_path)
-        unknown, words = model.unk_id(), re.compile(WORD)
-        ids: dict[str, list[int]] = {}
-
-        def of_word(word: str) -> list[int]:
-            parts = [model.piece_to_id(p) for p in known.value.get(word, ())]
-            if not parts or unknown in parts:  # rare, or with characters that are spelled in bytes
-                # The library puts a mark before a text; a line feed in front keeps it away from the word.
-                parts = model.encode("\n" + word)[2:]
-            if len(ids) > 1_000_000:
-                ids.clear()
-            ids[word] = parts
-            return parts
-
-        def of_text(body: str | None) -> list[int]:
-            found: list[int] = []
-            if body:
-                for word in words.findall(SPACE + body.replace(" ", SPACE)):
-                    found += ids.get(word) or of_word(word)
-            return found
+        ids, words = WordIds(load_pieces(model_path), known.value), re.compile(WORD)
+
+        def of_text(body: str | None) -> np.ndarray:
+            found = words.findall(SPACE + body.replace(" ", SPACE)) if body else []
+            return np.frombuffer(b"".join(map(ids.__getitem__, found)), "i4")
 
         for batch in batches:
             yield batch.map(of_text)
