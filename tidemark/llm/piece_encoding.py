@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.scratch import Scratch
 from tidemark.llm.text import let, match_all
 from tidemark.llm.token_counts import PIECE_MODEL, load_pieces
 from tidemark.sources.tables import read_table
@@ -158,11 +159,16 @@ def decode_pieces(encoded: DataFrame, model_path: str, pieces: str = "pieces") -
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """(doc_id, n_pieces, pieces, restored): ids of every text, and whether they decode to the same text."""
-    encoded = encode_pieces(docs.select("doc_id", "text"), model_path)
+    """(doc_id, n_pieces, pieces, restored): ids of every text, and whether they decode to the same text.
+
+    The ids are written before they are decoded, so that a task runs one Python worker at a time.
+    """
     plain = F.replace(F.coalesce("text", F.lit("")), F.lit(SPACE), F.lit(" "))
-    return decode_pieces(encoded, model_path).select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", (F.col("decoded") == plain).alias("restored")
+    encoded = encode_pieces(docs.select("doc_id", "text"), model_path)
+    saved = Scratch(docs.sparkSession, "piece_encoding").save(encoded.select("doc_id", "pieces", F.sha2(plain, 256).alias("digest")))
+    return decode_pieces(saved, model_path).select(
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
+        (F.sha2("decoded", 256) == F.col("digest")).alias("restored"),
     )
 
 
