@@ -67,3 +67,15 @@ def test_dashboard_refresh_follows_the_logs(spark, scratch_dir, sf):
         single = snapshot.dashboard_refresh(Shop(*(state_of(log, name) for name, log in arrived.items())))
         assert rows_of_spark(found) == rows_of_spark(single)
     assert found.select("query").distinct().count() == 6
+
+
+def test_refresh_counts_rows_that_land_late(spark, scratch_dir):
+    """A later file brings only rows with lower stream offsets; the state takes them in."""
+    base, folder = data_dir("0.001"), os.path.join(scratch_dir, "late-orders")
+    root = os.path.join(scratch_dir, "late-state")
+    log = spark.read.parquet(os.path.join(base, "order_log.parquet"))
+    for rows in (log.where("__seq % 3 > 0 OR __seq > 100"), log.where("__seq % 3 = 0 AND __seq <= 100")):
+        rows.write.mode("append").parquet(folder)
+        logs = snapshot.read_shop_logs(spark, base) | {"orders": spark.read.parquet(folder)}
+        shop = snapshot.refresh_shop_state(spark, logs, root)
+        assert rows_of_spark(shop.orders) == rows_of_spark(state_of(logs["orders"], "orders"))

@@ -232,28 +232,37 @@ def snapshot_root(spark: SparkSession, base: str) -> str:
     return f"{job_root(spark, 'shop_snapshot')}/{hashlib.sha256(base.encode()).hexdigest()[:16]}"
 
 
+PROGRESS = "version long, upto long, arrived timestamp"
+
+
 def refresh_shop_state(spark: SparkSession, logs: dict[str, DataFrame], root: str) -> Shop:
     """The current state of the four tables, kept under ``root`` between runs.
 
-    Logs only grow, so a run takes the last state and the rows with a higher
-    stream offset. Values that do not decode are NULL, as in every dashboard query.
+    A run takes the last state and the rows that arrived since: those with a higher stream offset, and all
+    rows of files as new as the newest one seen, so a row that lands late with a lower offset counts too. Rows
+    that are read twice change nothing. Values that do not decode are NULL, as in every dashboard query.
     """
     tables = []
+    file_time = F.col("_metadata.file_modification_time")
     for name, log in logs.items():
-        end = log.agg(F.max("__seq")).first()[0] or 0
-        saved = read_if_exists(spark, f"{root}/{name}")
-        start = None if saved is None else saved.agg(F.max("upto")).first()[0]
-        if start is None:
-            state = state_of(log, name)
-        else:
-            added = state_of(log.where(F.col("__seq") > start), name)
-            both = added.unionByName(saved.where(F.col("upto") == start).drop("upto"))
-            state = latest_rows(both, ["id"], "version_ts_ms", "version_seq")
-        path = f"{root}/{name}/upto={end}"
-        if start is None or start < end:
+        now = log.agg(F.coalesce(F.max("__seq"), F.lit(0)).alias("upto"), F.max(file_time).alias("arrived")).first()
+        progress = read_if_exists(spark, f"{root}/{name}/progress", PROGRESS)
+        last = None if progress is None else progress.orderBy(F.desc("version")).first()
+        version = 1 if last is None else last.version
+        if last is None or (now.upto, now.arrived) != (last.upto, last.arrived):
+            if last is None:
+                state = state_of(log, name)
+            else:
+                added = state_of(log.where((F.col("__seq") > last.upto) | (file_time >= F.lit(last.arrived))), name)
+                saved = spark.read.schema(added.schema).parquet(f"{root}/{name}/version={version}")
+                state = latest_rows(added.unionByName(saved), ["id"], "version_ts_ms", "version_seq")
+                version += 1
             ordered = state.sortWithinPartitions("created_at") if "created_at" in state.columns else state
-            ordered.write.mode("overwrite").parquet(path)
-        tables.append(spark.read.schema(state.schema).parquet(path))
+            ordered.write.mode("overwrite").parquet(f"{root}/{name}/version={version}")
+            row = spark.createDataFrame([(version, now.upto, now.arrived)], PROGRESS)
+            row.coalesce(1).write.mode("append").parquet(f"{root}/{name}/progress")
+        schema = DECODERS[name](log).schema
+        tables.append(spark.read.schema(schema).parquet(f"{root}/{name}/version={version}"))
     return Shop(*tables)
 
 
