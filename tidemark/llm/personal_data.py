@@ -18,7 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.boosting import BoostedTrees, fit_boosted_trees
-from tidemark.llm.text import join_spans, label_spans, let, mask_spans, match_all, match_spans, without_overlaps
+from tidemark.llm.text import (
+    cut,
+    in_blocks,
+    join_spans,
+    label_spans,
+    let,
+    mask_spans,
+    match_all,
+    match_spans,
+    without_overlaps,
+)
 from tidemark.sources.tables import read_table
 
 # Possessive quantifiers and run starts keep each scan linear; \G continues right after the previous match.
@@ -145,18 +155,21 @@ def find_personal_data(
     """
     body = F.coalesce(F.col(text), F.lit(""))
 
-    def likely(span: Column) -> Column:
-        start = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        features = proposal_features(span["found"], F.substring(body, start + 1, span["start"] - start))
+    def likely(blocks: Column, span: Column) -> Column:
+        before = cut(blocks, F.greatest(span["start"] - CONTEXT, F.lit(0)), span["start"])
+        features = proposal_features(cut(blocks, span["start"], span["end"]), before)
         return let(features, lambda f: model.probability([f[name] for name in FEATURES])) >= min_probability
 
-    def chosen(pattern: str) -> Column:
-        free = without_overlaps(match_spans(body, pattern), F.col("format_data"))
-        return F.filter(free, likely)
+    def chosen(pattern: str, kind: str, order: int) -> Column:
+        def select(free: Column) -> Column:
+            picked = let(in_blocks(body), lambda blocks: F.filter(free, lambda s: likely(blocks, s)))
+            return F.when(F.size(free) > 0, picked).otherwise(free)
+
+        proposed = label_spans(match_spans(body, pattern), kind, order)
+        return let(let(proposed, lambda p: without_overlaps(p, F.col("format_data"))), select)
 
     return texts.withColumn("format_data", format_spans(body)).withColumn(
-        "likely_data",
-        F.concat(label_spans(chosen(NUMBER_LIKE), "number", 4), label_spans(chosen(ADDRESS_LIKE), "address", 5)),
+        "likely_data", F.concat(chosen(NUMBER_LIKE, "number", 4), chosen(ADDRESS_LIKE, "address", 5))
     )
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import join_spans, label_spans, let, mask_spans, match_spans, without_overlaps
+from tidemark.llm.text import join_spans, label_spans, let, mask_spans, match_all, match_spans, without_overlaps
 from tidemark.sources.tables import read_table
 
 ASSIGNMENT = (
@@ -45,11 +45,11 @@ def _times_log(count: Column) -> Column:
 def window_entropy(text: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits a character, of any window of the text (0 if shorter)."""
 
-    def step(state: Column, i: Column) -> Column:
+    def step(chars: Column, state: Column, i: Column) -> Column:
         # i counts from 1; the previous window holds the characters before it
-        held = F.substring(text, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        entering = F.substring(text, i, F.lit(1))
-        leaving = F.when(i > window, F.substring(text, i - window, F.lit(1))).otherwise(F.lit(""))
+        held = F.array_join(F.slice(chars, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window))), "")
+        entering = F.get(chars, i - 1)
+        leaving = F.coalesce(F.get(chars, i - window - 1), F.lit(""))
 
         def count(c: Column, where: Column) -> Column:
             return F.length(where) - F.length(F.replace(where, c, F.lit("")))
@@ -75,7 +75,12 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
 
     zero = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("bits"))
     steps = F.sequence(F.lit(1), F.length(text))
-    return F.when(F.length(text) >= window, F.aggregate(steps, zero, step, lambda s: s["bits"])).otherwise(F.lit(0.0))
+    # Characters are looked up in an array: finding one in a string means reading all before it.
+    bits = let(
+        match_all(text, "(?s)."),
+        lambda chars: F.aggregate(steps, zero, lambda state, i: step(chars, state, i), lambda s: s["bits"]),
+    )
+    return F.when(F.length(text) >= window, bits).otherwise(F.lit(0.0))
 
 
 def looks_random(text: Column, allowed: str = ALLOWED) -> Column:
@@ -102,9 +107,8 @@ def find_secrets(texts: DataFrame, text: str = "text", allowed: str = ALLOWED) -
         label_spans(match_spans(body, LONG_HEX), "hex", 2),
     )
     candidates = F.filter(match_spans(body, CANDIDATE), lambda s: looks_random(s["found"], allowed))
-    return texts.withColumn("known_secrets", known).withColumn(
-        "random_secrets", without_overlaps(label_spans(candidates, "entropy", 3), F.col("known_secrets"))
-    )
+    apart = let(label_spans(candidates, "entropy", 3), lambda spans: without_overlaps(spans, F.col("known_secrets")))
+    return texts.withColumn("known_secrets", known).withColumn("random_secrets", apart)
 
 
 def mask_secrets(texts: DataFrame, text: str = "text") -> DataFrame:

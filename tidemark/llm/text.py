@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN_TYPE = "array<struct<start:int,end:int,found:string>>"
+LABELLED_TYPE = "struct<start:int,place:int,end:int,kind:string>"
+BLOCK = 1000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
@@ -36,6 +38,22 @@ def chars_outside(text: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(text, F.lit(pattern), F.lit("")))
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of a non-empty array, ``combine`` over all values up to it.
+
+    ``combine`` must be associative and ignore a null on its right. Every round
+    doubles the number of values taken in, so n values take n * log(n) steps;
+    appending to an array instead would copy it for every value.
+    """
+
+    def double(totals: Column, i: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), i)
+        return F.transform(totals, lambda total, at: combine(total, F.get(totals, at - reach)))
+
+    rounds = F.length(F.bin(F.size(values) - 1))
+    return F.aggregate(F.sequence(F.lit(0), rounds - 1), values, double)
+
+
 def match_spans(text: Column, pattern: str) -> Column:
     """Every non-overlapping match from left to right with its position.
 
@@ -44,33 +62,30 @@ def match_spans(text: Column, pattern: str) -> Column:
     null text) gives an empty array after a single scan.
     """
 
-    def fold(pieces: Column) -> Column:
+    def place(pieces: Column) -> Column:
         gaps, found = pieces["gaps"], pieces["found"]
+        lengths = F.transform(found, lambda match, i: F.length(F.get(gaps, i)) + F.length(match))
+        ends = let(lengths, lambda n: running(n, lambda total, before: total + F.coalesce(before, F.lit(0))))
 
-        def step(state: Column, i: Column) -> Column:
-            start = state["at"] + F.length(F.get(gaps, i))
-            return let(
-                F.struct(start.alias("start"), F.get(found, i).alias("found")),
-                lambda m: F.struct(
-                    (m["start"] + F.length(m["found"])).alias("at"),
-                    F.concat(
-                        state["spans"],
-                        F.array(
-                            F.struct(
-                                m["start"].alias("start"),
-                                (m["start"] + F.length(m["found"])).alias("end"),
-                                m["found"].alias("found"),
-                            )
-                        ),
-                    ).alias("spans"),
-                ),
-            )
-
-        zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN_TYPE).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), zero, step, lambda s: s["spans"])
+        def span(match: Column, end: Column) -> Column:
+            return F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("found"))
+
+        return F.zip_with(found, ends, span)
 
     pieces = F.struct(F.split(text, pattern, -1).alias("gaps"), match_all(text, pattern).alias("found"))
-    return F.when(text.rlike(pattern), let(pieces, fold)).otherwise(F.array().cast(SPAN_TYPE))
+    return F.when(text.rlike(pattern), let(pieces, place)).otherwise(F.array().cast(SPAN_TYPE))
+
+
+def in_blocks(text: Column) -> Column:
+    """The text in blocks of ``BLOCK`` characters, for ``cut``."""
+    return match_all(text, f"(?s).{{1,{BLOCK}}}")
+
+
+def cut(blocks: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``. Only the blocks that hold it are read, not all that stands before."""
+    first, last = (F.floor(at / BLOCK).cast("int") for at in (start, end))
+    held = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substring(held, start - first * BLOCK + 1, end - start)
 
 
 def label_spans(spans: Column, kind: str, order: int) -> Column:
@@ -95,36 +110,42 @@ def join_spans(spans: Column) -> Column:
 
 
 def without_overlaps(spans: Column, taken: Column) -> Column:
-    """The spans that share no character with any span in ``taken``."""
-    return F.filter(spans, lambda s: ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])))
+    """The labelled spans that share no character with any span in ``taken``, by their ends.
+
+    Walking through the starts of taken spans and the ends of the others in one
+    order, a span is free if no span taken so far reaches beyond its start.
+    """
+    nothing = F.lit(None).cast(LABELLED_TYPE)
+    marks = F.concat(
+        F.transform(spans, lambda s: F.struct(s["end"].alias("at"), F.lit(0).alias("reach"), s.alias("span"))),
+        F.transform(taken, lambda t: F.struct(t["start"].alias("at"), t["end"].alias("reach"), nothing.alias("span"))),
+    )
+
+    def free(marks: Column) -> Column:
+        reached = let(F.transform(marks, lambda m: m["reach"]), lambda r: running(r, F.greatest))
+        judged = F.zip_with(marks, reached, lambda m, r: F.when(r <= m["span"]["start"], m["span"]))
+        return F.filter(judged, lambda s: s.isNotNull())
+
+    return F.when((F.size(spans) > 0) & (F.size(taken) > 0), let(F.array_sort(marks), free)).otherwise(spans)
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
     """The text with every labelled span replaced by ``[KIND]``; overlapping spans become one mask."""
 
-    def step(state: Column, s: Column) -> Column:
-        apart = s["start"] >= state["at"]
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(
-                apart,
-                F.concat(
-                    state["parts"],
-                    F.array(
-                        F.substring(text, state["at"] + 1, s["start"] - state["at"]),
-                        F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")),
-                    ),
-                ),
-            )
-            .otherwise(state["parts"])
-            .alias("parts"),
-        )
-
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(
-        F.array_sort(spans),
-        zero,
-        step,
-        lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    def masked(s: Column) -> Column:
+        spans, reached, blocks = s["spans"], s["reached"], s["blocks"]
+
+        def piece(span: Column, i: Column) -> Column:
+            # What stands between the spans before this one and its mask; nothing if it overlaps one of them.
+            before = F.coalesce(F.get(reached, i - 1), F.lit(0))
+            mask = F.concat(cut(blocks, before, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= before, mask).otherwise(F.lit(""))
+
+        rest = cut(blocks, F.element_at(reached, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    def measured(spans: Column) -> Column:
+        reached = let(F.transform(spans, lambda s: s["end"]), lambda ends: running(ends, F.greatest))
+        return let(F.struct(spans.alias("spans"), reached.alias("reached"), in_blocks(text).alias("blocks")), masked)
+
+    return F.when(F.size(spans) > 0, let(F.array_sort(spans), measured)).otherwise(text)
