@@ -19,7 +19,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,8 @@ SPACE = "▁"
 WORD = r"\n|▁*[^▁\n]+|▁+"
 MIN_SHARE = 1e-6
 MAX_WORD = 48
-RARE_WORDS = 200_000
+RARE_WORDS = 50_000
+PART_ROWS = 250
 
 
 def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
@@ -92,6 +93,13 @@ def frequent_words(texts: DataFrame, text: str = "text", min_share: float = MIN_
     return counted.where((F.col("count") >= max(2, total * min_share)) & (F.length("word") <= MAX_WORD)).select("word")
 
 
+def in_parts(batches: Iterator[pa.Array], rows: int = PART_ROWS) -> Iterator[pa.Array]:
+    """The same rows in smaller arrays, so that only a few results are in memory at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 class WordIds(dict):
     """The ids of words as 32-bit numbers: the frequent words', and a bounded number of rare ones from the library."""
 
@@ -123,16 +131,18 @@ def encode_pieces(texts: DataFrame, model_path: str, text: str = "text") -> Data
             frequent[word] = np.array(ids, "i4").tobytes()
     known = spark.sparkContext.broadcast(frequent)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids, words = WordIds(load_pieces(model_path), known.value), re.compile(WORD)
 
-        def of_text(body: str | None) -> np.ndarray:
+        def of_text(body: str | None) -> bytes:
             found = words.findall(SPACE + body.replace(" ", SPACE)) if body else []
-            return np.frombuffer(b"".join(map(ids.__getitem__, found)), "i4")
+            return b"".join(map(ids.__getitem__, found))
 
-        for batch in batches:
-            yield batch.map(of_text)
+        for part in in_parts(batches):
+            encoded = [of_text(body.as_py()) for body in part]
+            ends = np.cumsum([0, *map(len, encoded)], dtype="i4") // 4
+            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), "i4"))
 
     return texts.withColumn("pieces", encode(F.col(text)))
 
@@ -140,20 +150,20 @@ def encode_pieces(texts: DataFrame, model_path: str, text: str = "text") -> Data
 def decode_pieces(encoded: DataFrame, model_path: str, pieces: str = "pieces") -> DataFrame:
     """Add ``decoded``, the text that the ids stand for, to each row. No ids give an empty text."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_pieces(model_path)
         spelled = [
             bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).encode()
             for i in range(model.vocab_size())
         ]
 
-        def text_of(ids) -> str:
-            joined = b"".join([spelled[i] for i in ids.tolist()]) if ids is not None else b""
+        def text_of(ids: pa.ListScalar) -> str:
+            joined = b"".join([spelled[i] for i in ids.values.to_numpy().tolist()]) if ids.is_valid else b""
             return joined.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
-        for batch in batches:
-            yield batch.map(text_of)
+        for part in in_parts(batches):
+            yield pa.array([text_of(ids) for ids in part], "string")
 
     return encoded.withColumn("decoded", decode(F.col(pieces)))
 
