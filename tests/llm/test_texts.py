@@ -1,9 +1,11 @@
 """Tokens, pieces, quality measures, toxicity, chat views and URL verdicts."""
 
 import os
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +103,30 @@ def test_url_rules_and_link_graph(spark):
     assert found["https://x.example.com/de/2#t"][2:] == ("example.com/de/", "block")
     assert found["http://liked.info/"][2:] == (None, "allow")
     assert found[None][:3] == found["no url"][:3] == ("", "", None)
+
+
+def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
+    # Hosts made up for this test: h0 links to a blocked host that was not crawled, each other one to the one before.
+    pages = [("http://h0.info/", '<a href="//spam.net/x">')]
+    pages += [(f"http://h{i}.info/", f'<a href="http://h{i - 1}.info/">') for i in range(1, 12)]
+    pages += [("http://apart.info/", '<a href="/local">')]
+    judged = url_filter.judge_urls(spark.createDataFrame(pages * 2, "url string, html string")).collect()
+    assert len(judged) == 2 * len(pages)
+    assert {r.verdict for r in judged if r.host != "apart.info"} == {"block"}
+    assert {r.verdict for r in judged if r.host == "apart.info"} == {"allow"}
+
+
+def test_scores_equal_the_solved_equations(spark):
+    draw = random.Random(3)
+    links = sorted({(draw.randrange(20), draw.randrange(20)) for _ in range(60)})
+    edges = spark.createDataFrame([("g", str(a), str(b)) for a, b in links], "graph string, source string, target string")
+    seeds = spark.createDataFrame([("g", "0"), ("g", "7")], "graph string, host string")
+    passing, start = np.zeros((20, 20)), np.zeros(20)
+    for a, b in links:
+        passing[b, a] = 0.85 / sum(source == a for source, _ in links)
+    start[[0, 7]] = 0.15 / 2
+    expected = np.linalg.solve(np.eye(20) - passing, start)
+    found = np.zeros(20)
+    for row in url_filter.spread_scores(edges, seeds).collect():
+        found[int(row.host)] = row.score
+    assert 0 <= (expected - found).sum() < url_filter.TOLERANCE and (found <= expected + 1e-12).all()

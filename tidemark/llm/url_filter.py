@@ -6,9 +6,11 @@ from hosts that rules allow: what trusted hosts link to is likely sound. Distrus
 spreads against the links from blocked hosts: who links to them is likely not.
 Besides links, a host and the hosts directly below or beside it under one name
 are neighbours, as one owner runs them. A host with more distrust than trust is
-blocked; hosts that neither reaches are allowed.
+blocked; hosts that neither reaches are allowed. Hosts that are only linked to
+count as well, since blocked ones are seldom crawled.
 
-Null and malformed URLs have an empty host and path and fit no rule.
+Null and malformed URLs have an empty host and path and fit no rule. Every host
+that a rule fits weighs the same, so repeated rows change nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from tidemark.sources.tables import read_table
 # (verdict, host, path prefix)
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 DAMPING = 0.85
-ROUNDS = 8
+TOLERANCE = 0.01
+LINK = r"""(?i)href\s*=\s*["']?((?:https?:)?//[^"'\s>]+)"""
 
 
 def url_host(url: Column) -> Column:
@@ -43,35 +46,50 @@ def match_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
-    """Distinct links (source, target) between hosts, and between a host and the name above it, both ways."""
-    links = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?(https?://[^"'\s>]+)"""), F.lit(1))).alias("to"))
-    links = links.select(F.col("host").alias("source"), url_host(F.col("to")).alias("target"))
-    hosts = pages.select("host").distinct()
+def page_links(pages: DataFrame, rules=RULES) -> DataFrame:
+    """Distinct (source, target, verdict): linked hosts, and the verdict of the rule that fits the link, if any."""
+    links = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("to"))
+    url = F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to")).otherwise(F.col("to"))
+    verdict = match_rule(url_host(url), url_path(url), rules)["verdict"]
+    return links.select(F.col("host").alias("source"), url_host(url).alias("target"), verdict.alias("verdict")).distinct()
+
+
+def host_edges(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Distinct (source, target) between linked hosts, and between a host and the name above it, both ways."""
+    hosts = pages.select("host").union(links.select("target")).distinct()
     above = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
     family = hosts.select(F.col("host").alias("source"), above.alias("target")).where("target <> ''")
     both = family.union(family.select("target", "source"))
-    return links.union(both).where("source <> target AND source <> '' AND target <> ''").distinct()
+    edges = links.select("source", "target").union(both)
+    return edges.where("source <> target AND source <> '' AND target <> ''").distinct()
+
 
+def spread_scores(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """Personalised PageRank for several graphs at once: (graph, host, score).
 
-def spread_score(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """Personalised PageRank: (host, score). ``seeds`` has host and weight; weights are scaled to sum to 1.
+    ``edges`` has graph, source and target, ``seeds`` the distinct graph and host
+    that scores start from; a graph's seeds share a weight of 1. A round passes on
+    what hosts received in the one before, and a score is the sum over all rounds.
+    They end once less than ``tolerance`` of any graph's weight is still to come.
 
     Each round is one join and one grouped sum, written to the shared folder. A
     host's contributions are summed before the shuffle, so hosts that very many
     others link to are no bottleneck.
     """
     scratch = Scratch(edges.sparkSession, "host_scores")
-    total = seeds.agg(F.sum("weight")).first()[0] or 1.0
-    start = scratch.save(seeds.select("host", (F.col("weight") / total).alias("score")))
-    out = edges.groupBy("source").agg(F.count("*").alias("links"))
-    shares = scratch.save(edges.join(out, "source").select("source", "target", (damping / F.col("links")).alias("share")))
-    scores = start
-    for _ in range(rounds):
-        passed = scores.join(shares, F.col("host") == F.col("source")).select(F.col("target").alias("host"), F.col("score") * F.col("share"))
-        kept = start.select("host", F.col("score") * (1 - damping))
-        scores = scratch.save(passed.union(kept).toDF("host", "score").groupBy("host").agg(F.sum("score").alias("score")))
-    return scores
+    total = seeds.groupBy("graph").agg(F.count("*").alias("hosts"))
+    out = edges.groupBy("graph", "source").agg(F.count("*").alias("links"))
+    shares = edges.join(out, ["graph", "source"]).select(
+        "graph", F.col("source").alias("host"), "target", (damping / F.col("links")).alias("share")
+    )
+    shares = scratch.save(shares)
+    moving = scratch.save(seeds.join(total, "graph").select("graph", "host", ((1 - damping) / F.col("hosts")).alias("score")))
+    scores = moving
+    while (moving.groupBy("graph").agg(F.sum("score").alias("left")).agg(F.max("left")).first()[0] or 0) > tolerance * (1 - damping):
+        passed = moving.join(shares, ["graph", "host"]).groupBy("graph", F.col("target").alias("host"))
+        moving = scratch.save(passed.agg(F.sum(F.col("score") * F.col("share")).alias("score")))
+        scores = scores.union(moving)
+    return scores.groupBy("graph", "host").agg(F.sum("score").alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -82,13 +100,19 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     pages = pages.drop("trust", "distrust").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     pages = pages.withColumn("matched", match_rule(F.col("host"), F.col("path"), rules))
     scratch = Scratch(pages.sparkSession, "url_filter")
-    edges = scratch.save(host_edges(pages))
-    seeds = pages.where("matched IS NOT NULL").groupBy("host", "matched.verdict").count().withColumnRenamed("count", "weight")
-    seeds = scratch.save(seeds)
-    trust = spread_score(edges, seeds.where("verdict = 'allow'")).withColumnRenamed("score", "trust")
-    reversed_edges = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    distrust = spread_score(reversed_edges, seeds.where("verdict = 'block'")).withColumnRenamed("score", "distrust")
-    scores = trust.join(distrust, "host", "full")
+    links = scratch.save(page_links(pages, rules))
+    edges = scratch.save(host_edges(pages, links))
+    # Trust follows the links, distrust goes against them.
+    graphs = edges.select(F.lit("allow").alias("graph"), "source", "target").union(
+        edges.select(F.lit("block"), "target", "source")
+    )
+    ruled = pages.select("matched.verdict", "host").union(links.select("verdict", "target"))
+    seeds = scratch.save(ruled.where("verdict IS NOT NULL").distinct().toDF("graph", "host"))
+
+    def score(graph: str) -> Column:
+        return F.sum(F.when(F.col("graph") == graph, F.col("score")))
+
+    scores = spread_scores(graphs, seeds).groupBy("host").agg(score("allow").alias("trust"), score("block").alias("distrust"))
     judged = pages.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
     by_graph = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
     return judged.withColumns(
