@@ -52,6 +52,8 @@ PARTNER_COST = 48
 # at least as many shingles as their sketches do in bits.
 SKETCH_WORDS = 16
 SKETCH = "struct<size:long," + ",".join(f"w{i}:long" for i in range(SKETCH_WORDS)) + ">"
+# Groups are joined through hubs until a round links less than one class in so many.
+SETTLED = 50
 # A group is cut into chunks of about so many classes and so many shingles at most when links are counted.
 CHUNK_CLASSES, CHUNK_SHINGLES = 256, 1 << 17
 _M1, _M2, _M3 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53), np.uint64(0x9E3779B97F4A7C15)
@@ -223,10 +225,23 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["class"], sketches, shingles], ["class", "sketch", "shingles"])
 
 
+def differences(a: Column, b: Column) -> Column:
+    """Bits in which two sketches differ."""
+    return sum((F.bit_count(a[f"w{i}"].bitwiseXOR(b[f"w{i}"])) for i in range(SKETCH_WORDS)), F.lit(0))
+
+
 def may_link(a: Column, b: Column) -> Column:
     """False only if the sketches rule a link out: linked sets differ in at most a ninth of both sizes together."""
-    differences = sum((F.bit_count(a[f"w{i}"].bitwiseXOR(b[f"w{i}"])) for i in range(SKETCH_WORDS)), F.lit(0))
-    return 9 * differences <= a["size"] + b["size"]
+    return 9 * differences(a, b) <= a["size"] + b["size"]
+
+
+def nearest_hubs(near: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): for each class of ``near`` (class, hub) the hub most like it, if the sketches let any of them link."""
+    a, b = (sets.select(F.col("class").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in ("class", "hub"))
+    sketches = F.col("sketch_class"), F.col("sketch_hub")
+    alike = near.join(a, "class").join(b, "hub").where(may_link(*sketches))
+    best = alike.groupBy("class").agg(F.min(F.struct(differences(*sketches).alias("apart"), "hub")).alias("best"))
+    return best.select(F.col("class").alias("a"), F.col("best.hub").alias("b"))
 
 
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -241,12 +256,13 @@ def link_classes(keyed: DataFrame, sets: DataFrame) -> DataFrame:
     """(class, root) for the classes that share keys (key, class); classes that links join have one root.
 
     Each round draws a random order. A key's first class is its hub, and each
-    class is compared with one hub outside its group, the one it shares most
-    keys with. Rounds repeat, with new hubs, while a fair part of the
-    comparisons succeed. Then all classes that share a key but not a group are
+    class is compared with one hub outside its group, the one whose sketch is
+    most like its own. Rounds repeat, with new hubs, while they join a fair part of
+    the classes. Then all classes that share a key but not a group are
     compared, so no link is missed.
     """
     scratch = Scratch(keyed.sparkSession, "shingle_links")
+    few = sets.count() // SETTLED
     grouped = keyed.withColumn("root", F.col("class"))
     final, order = False, 0
     while True:
@@ -262,9 +278,8 @@ def link_classes(keyed: DataFrame, sets: DataFrame) -> DataFrame:
             both = both.where(may_link(F.col("sketch_a"), F.col("sketch_b")))
             pairs = both.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
         else:
-            near = apart.where("root <> hub.root").groupBy("class", F.col("hub.class").alias("hub")).count()
-            best = near.groupBy("class").agg(F.max(F.struct("count", "hub")).alias("best"))
-            pairs = best.select(F.col("class").alias("a"), F.col("best.hub").alias("b"))
+            near = apart.where("root <> hub.root").select("class", F.col("hub.class").alias("hub")).distinct()
+            pairs = nearest_hubs(near, sets)
         pairs = scratch.save(pairs.distinct())
         links = scratch.save(verify(pairs, sets))
         roots = connected_components(_between_groups(links, grouped), order)
@@ -273,7 +288,7 @@ def link_classes(keyed: DataFrame, sets: DataFrame) -> DataFrame:
         if final:
             return scratch.save(grouped.select("class", "root").distinct())
         grouped = scratch.save(grouped)
-        final = links.count() * 4 <= pairs.count()
+        final = links.count() <= few
 
 
 def _between_groups(links: DataFrame, grouped: DataFrame) -> DataFrame:
