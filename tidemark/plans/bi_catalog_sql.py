@@ -68,3 +68,25 @@ SELECT project_uuid, warehouse_type,
                                               'clickhouse', 'duckdb'), true) AS fallback
 FROM p WHERE n = 1
 """
+
+# Listed charts and dashboards with their detail bodies, each by its latest delivery.
+BI_ASSET_DETAILS_SQL = rf"""
+WITH {_RESPONSES},
+c AS (SELECT *, regexp_extract(request_path, '^/api/v1/projects/([^/]+)', 1) AS project FROM k WHERE ok AND crawl_rank = 1),
+items AS (SELECT entity, project, fetched_at, unnest(CAST(json_extract(jb, '$.results') AS JSON[])) AS j
+          FROM c WHERE entity IN ('spaces', 'charts', 'dashboards')),
+listed AS (SELECT entity, j->>'uuid' AS uuid, arg_max((project, j), fetched_at) AS l FROM items GROUP BY ALL),
+details AS (SELECT entity, jb->>'$.results.uuid' AS uuid, arg_max(json_extract(jb, '$.results'), fetched_at) AS d
+            FROM c WHERE entity IN ('chart', 'dashboard') GROUP BY ALL),
+a AS (SELECT d.entity AS kind, d.uuid, l.l[1] AS project, l.l[2] AS s, d.d AS d
+      FROM details d JOIN listed l ON l.uuid = d.uuid AND l.entity = d.entity || 's')
+SELECT kind AS asset_type, a.uuid, project AS project_uuid, coalesce(d->>'name', '') AS name,
+  coalesce(d->>'description', '') AS description,
+  'https://bi.example.com/projects/' || project || CASE kind WHEN 'chart' THEN '/saved/' ELSE '/dashboards/' END || a.uuid || '/view' AS url,
+  f.uuid AS space_uuid, TRY_CAST(rtrim(d->>'updatedAt', 'Z') AS TIMESTAMP) AS last_modified,
+  CASE kind WHEN 'chart' THEN coalesce(d->>'tableName', '') END AS table_name,
+  CASE kind WHEN 'chart' THEN coalesce(nullif(d->>'spaceName', ''), s->>'spaceName', '') END AS space_name,
+  CASE kind WHEN 'chart' THEN coalesce(nullif(d->>'slug', ''), s->>'slug', '') END AS slug,
+  CASE kind WHEN 'dashboard' THEN CAST(coalesce(json_array_length(d, '$.tiles'), 0) AS INTEGER) END AS tile_count
+FROM a LEFT JOIN listed f ON f.entity = 'spaces' AND f.uuid = d->>'spaceUuid' AND f.l[1] = project
+"""

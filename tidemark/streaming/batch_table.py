@@ -35,6 +35,11 @@ class BatchTable:
         if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
             self.read(before=batch_id).write.mode("overwrite").parquet(f"{self.root}/merged/batch={batch_id}")
 
+    def next_batch(self) -> int:
+        """Number after the last batch that added rows."""
+        newest = self._batches("changes").agg(F.max("batch")).first()[0]
+        return 0 if newest is None else newest + 1
+
     def _batches(self, folder: str) -> DataFrame:
         found = read_if_exists(self.spark, f"{self.root}/{folder}", self.schema)
         return self.spark.createDataFrame([], f"{self.schema}, batch int") if found is None else found
