@@ -13,7 +13,7 @@ from tidemark.functions import bucket_start
 from tidemark.operators.state import live_rows
 from tidemark.plans.shop import decode_orders
 from tidemark.sources.tables import read_if_exists, read_table
-from tidemark.streaming import batch_table
+from tidemark.streaming import batch_table, shop_state
 from tidemark.streaming.shop_state import run_order_metrics, run_order_state
 
 
@@ -84,6 +84,19 @@ def test_batch_is_replayed_after_a_failure(spark, scratch_dir, monkeypatch, writ
         assert rows_of_spark(run(spark, folder, work, max_files=1)) == rows_of_spark(batch)
 
 
+def test_metrics_handle_a_batch_as_a_whole(spark, scratch_dir):
+    """Calling Python for every order took longer than all other work."""
+    folder, log = _split_log(spark, scratch_dir, "whole-batches", 2)
+    root = os.path.join(scratch_dir, "work-whole-batches")
+    shares, sums = (make(spark, os.path.join(root, make.__name__)) for make in (shop_state.share_table, shop_state.metric_table))
+    writer = shop_state.keep_order_metrics(shop_state.read_stream(spark, folder, 1), shares, sums)
+    query = writer.option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    steps = [step for step in query.recentProgress if step["numInputRows"]]
+    assert steps and not any(step["stateOperators"] for step in steps)
+    assert rows_of_spark(shop_state.order_metrics(sums)) == rows_of_spark(_batch_metrics(log, 60))
+
+
 def test_only_a_missing_folder_counts_as_empty(spark, scratch_dir):
     assert read_if_exists(spark, os.path.join(scratch_dir, "nothing-here")) is None
     broken = os.path.join(scratch_dir, "broken")

@@ -35,6 +35,10 @@ class BatchTable:
         if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
             self.read(before=batch_id).write.mode("overwrite").parquet(f"{self.root}/merged/batch={batch_id}")
 
+    def added_by(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/changes/batch={batch_id}")
+
     def next_batch(self) -> int:
         """Number after the last batch that added rows."""
         newest = self._batches("changes").agg(F.max("batch")).first()[0]
@@ -44,10 +48,16 @@ class BatchTable:
         found = read_if_exists(self.spark, f"{self.root}/{folder}", self.schema)
         return self.spark.createDataFrame([], f"{self.schema}, batch int") if found is None else found
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The reduced rows of all batches; ``before`` leaves out merged folders from that batch on."""
+    def read(self, before: int | None = None, own: bool = True) -> DataFrame:
+        """The reduced rows of all batches.
+
+        ``before`` leaves out merged folders from that batch on and, without ``own``, what the batch
+        itself added, which a failed first try may have left.
+        """
         changes, merged = self._batches("changes"), self._batches("merged")
-        merged = merged if before is None else merged.where(F.col("batch") < before)
+        if before is not None:
+            merged = merged.where(F.col("batch") < before)
+            changes = changes if own else changes.where(F.col("batch") < before)
         newest = merged.agg(F.max("batch")).first()[0]
         if newest is not None:
             changes = changes.where(F.col("batch") > newest).unionByName(merged.where(F.col("batch") == newest))

@@ -1,13 +1,13 @@
 """Streaming jobs over the order change stream: current orders and live order metrics.
 
-Both keep what they know of each order in Spark's state store, checkpointed with
-the stream's progress:
+Both remember what they know of each order, along with the stream's progress:
 
-* the order state keeps the highest (commit time, offset) per order, so a late
-  older version never replaces a newer one, a redelivered row changes nothing, and
+* the order state keeps the highest (commit time, offset) per order in Spark's state store,
+  so a late older version never replaces a newer one, a redelivered row changes nothing, and
   a deleted order keeps its marker, which a late update cannot revive;
-* the metrics remember what each order last added to its (time bucket, region).
-  A newer version takes that back and adds the order's new contribution.
+* the metrics keep a table of what each order last added to its (time bucket, region).
+  A newer version takes that back and adds the order's new contribution. Each micro-batch is one
+  join with that table, so no order is handled on its own.
 
 Each micro-batch writes only what it changed. Stops, restarts and replayed batches
 give the result of one undisturbed run, for any split into micro-batches.
@@ -15,12 +15,8 @@ give the result of one undisturbed run, for any split into micro-batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from tidemark.functions import bucket_start, clamp
@@ -35,6 +31,8 @@ ORDER_COLUMNS = (
     "region string, created_at timestamp, deleted boolean"
 )
 CONTRIBUTION = "bucket long, region string, orders long, cents long"
+# The newest version of an order with what it adds, and what the version before it added.
+ORDER_SHARE = f"id long, version struct<ts: long, seq: long>, added struct<{CONTRIBUTION}>, taken_back struct<{CONTRIBUTION}>"
 
 
 def stream_path(path: str) -> str:
@@ -71,42 +69,53 @@ def keep_order_state(order_log: DataFrame, table: BatchTable) -> DataStreamWrite
     return newest.writeStream.outputMode("update").foreachBatch(table.write)
 
 
-def _replace_contribution(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take back what the order added before and add what its newest version does."""
-    known = state.get if state.exists else None
-    newest = known
-    for rows in batches:
-        for row in rows[["ts", "seq", "bucket", "region", "orders", "cents"]].itertuples(index=False, name=None):
-            if newest is None or row[:2] > newest[:2]:
-                newest = row
-    if newest is not known:
-        numbers = [int(newest[i]) for i in (0, 1, 2, 4, 5)]
-        newest = (*numbers[:3], newest[3], *numbers[3:])
-        state.update(newest)
-        changes = [newest[2:]] if newest[4] else []
-        if known is not None and known[4]:
-            changes.append((known[2], known[3], -known[4], -known[5]))
-        yield pd.DataFrame(changes, columns=["bucket", "region", "orders", "cents"])
-
-
-def keep_order_metrics(order_log: DataFrame, table: BatchTable, bucket_seconds: int = 60) -> DataStreamWriter:
-    """A stream that writes by how much a micro-batch changes each (bucket, region)."""
-    seconds = clamp(bucket_seconds, 60, 10, 3600)
+def share_table(spark: SparkSession, root: str) -> BatchTable:
+    """What the newest version of every order adds to the metrics."""
+    return BatchTable(spark, root, ORDER_SHARE, _newest_shares)
+
+
+def _newest_shares(shares: DataFrame) -> DataFrame:
+    others = [F.col(f"newest.{name}").alias(name) for name in ("version", "added", "taken_back")]
+    return shares.groupBy("id").agg(F.max(F.struct("version", "added", "taken_back")).alias("newest")).select("id", *others)
+
+
+def order_shares(order_log: DataFrame, seconds: int) -> DataFrame:
+    """What the newest version of each order in the log adds to which (bucket, region)."""
     counted = ~F.col("deleted") & F.col("created_at").isNotNull()
-    versions = decode_orders(order_log).select(
-        "id", F.col("version_ts_ms").alias("ts"), F.col("version_seq").alias("seq"),
+    added = F.struct(
         F.coalesce(bucket_start("created_at", seconds).cast("long"), F.lit(0)).alias("bucket"), "region",
         F.when(counted, 1).otherwise(0).cast("long").alias("orders"),
-        F.coalesce((F.col("total") * 100).cast("long"), F.lit(0)).alias("cents"),
-    )
-    changes = versions.groupBy("id").applyInPandasWithState(
-        _replace_contribution, CONTRIBUTION, f"ts long, seq long, {CONTRIBUTION}", "update", GroupStateTimeout.NoTimeout
+        F.when(counted, F.coalesce((F.col("total") * 100).cast("long"), F.lit(0))).otherwise(0).alias("cents"),
     )
+    return _newest_shares(decode_orders(order_log).select(
+        "id", F.struct(F.col("version_ts_ms").alias("ts"), F.col("version_seq").alias("seq")).alias("version"),
+        added.alias("added"), F.lit(None).cast(f"struct<{CONTRIBUTION}>").alias("taken_back"),
+    ))
 
-    def write(rows: DataFrame, batch_id: int) -> None:
-        table.write(table.reduce(rows), batch_id)
 
-    return changes.writeStream.outputMode("update").foreachBatch(write)
+def keep_order_metrics(order_log: DataFrame, shares: BatchTable, table: BatchTable,
+                       bucket_seconds: int = 60) -> DataStreamWriter:
+    """A stream that writes by how much a micro-batch changes each (bucket, region)."""
+    seconds = clamp(bucket_seconds, 60, 10, 3600)
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        newest = order_shares(rows, seconds)
+        if batch_id:
+            known = shares.read(before=batch_id, own=False).select(
+                F.col("id").alias("known_id"), F.col("version").alias("known_version"), F.col("added").alias("known_added")
+            )
+            newer = F.col("known_version").isNull() | (F.col("version") > F.col("known_version"))
+            newest = newest.join(known, F.col("id").eqNullSafe(F.col("known_id")), "left").where(newer).select(
+                "id", "version", "added", F.col("known_added").alias("taken_back")
+            )
+        shares.write(newest, batch_id)
+        written = shares.added_by(batch_id)
+        less = written.where("taken_back IS NOT NULL").select("taken_back.*").withColumns(
+            {"orders": -F.col("orders"), "cents": -F.col("cents")}
+        )
+        table.write(table.reduce(written.select("added.*").unionByName(less)), batch_id)
+
+    return order_log.writeStream.foreachBatch(write)
 
 
 def live_orders(table: BatchTable) -> DataFrame:
@@ -139,9 +148,9 @@ def run_order_state(spark: SparkSession, source: str, work_dir: str, max_files:
 def run_order_metrics(spark: SparkSession, source: str, work_dir: str, bucket_seconds: int = 60,
                       max_files: int | None = None) -> DataFrame:
     """Bring the metrics under ``work_dir`` up to date with the log at ``source``; orders per (bucket, region)."""
-    table = metric_table(spark, f"{work_dir}/metrics")
-    stream = keep_order_metrics(read_stream(spark, source, max_files), table, bucket_seconds)
-    drain(stream, f"{work_dir}/metrics_checkpoint")
+    root = f"{work_dir}/order_metrics"
+    shares, table = share_table(spark, f"{root}/orders"), metric_table(spark, f"{root}/sums")
+    drain(keep_order_metrics(read_stream(spark, source, max_files), shares, table, bucket_seconds), f"{root}/checkpoint")
     return order_metrics(table)
 
 
