@@ -6,6 +6,9 @@ instead of looping and every node keeps its least depth. Only the new frontier i
 round, to the cluster's checkpoint folder, which keeps the plan small and lets a lost
 executor recompute one round instead of the whole walk.
 
+Every join here shuffles both sides. Nodes are often long names, which the planner takes for short
+ones: left to choose, it would broadcast tables that grow with the graph through Spark's driver.
+
 The number of rounds is the longest shortest path (plus one), not the graph
 size; the work per round is a shuffle join of the frontier with the edges.
 
@@ -28,6 +31,11 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _shuffled(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that is never broadcast."""
+    return df.hint("merge")
+
+
 def _walk(edges: DataFrame, starts: DataFrame, keys: list[str], rounds: int | None = None) -> DataFrame:
     """All rows that ``starts`` (keys, depth) and steps along ``_src -> _dst`` lead to, each with its least depth.
 
@@ -37,10 +45,10 @@ def _walk(edges: DataFrame, starts: DataFrame, keys: list[str], rounds: int | No
     visited = frontier = _cut(starts)
     while rounds != 0 and not frontier.isEmpty():
         rounds = None if rounds is None else rounds - 1
-        step = frontier.join(edges, F.col(node) == F.col("_src")).select(
+        step = frontier.join(_shuffled(edges), F.col(node) == F.col("_src")).select(
             *carried, F.col("_dst").alias(node), (F.col("depth") + 1).alias("depth")
         )
-        frontier = _cut(step.distinct().join(visited, keys, "left_anti"))
+        frontier = _cut(step.distinct().join(_shuffled(visited), keys, "left_anti"))
         visited = visited.unionByName(frontier)
     return visited
 
@@ -62,7 +70,7 @@ def reachable(
     >= 1; a seed is listed as reached only when a cycle leads back to it.
     """
     e = _edges(edges, src, dst)
-    first = seeds.select("seed").distinct().join(e, F.col("seed") == F.col("_src"))
+    first = seeds.select("seed").distinct().join(_shuffled(e), F.col("seed") == F.col("_src"))
     first = first.select("seed", F.col("_dst").alias("reached"), F.lit(1).alias("depth")).distinct()
     return _walk(e, first, ["seed", "reached"], None if max_depth is None else max(0, max_depth - 1))
 
@@ -82,6 +90,6 @@ def base_ancestors(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
     are ever kept. A node that only cycles lead to has none.
     """
     e = _edges(edges, src, dst)
-    sources = e.select("_src").join(e.select(F.col("_dst").alias("_src")), "_src", "left_anti")
+    sources = e.select("_src").join(_shuffled(e.select(F.col("_dst").alias("_src"))), "_src", "left_anti")
     walk = reachable(e, sources.select(F.col("_src").alias("seed")), src="_src", dst="_dst")
     return walk.select(F.col("reached").alias("node"), F.col("seed").alias("base"))
