@@ -22,6 +22,19 @@ def test_json_lines_round_trip(spark, scratch_dir):
     assert rows_of_spark(back) == rows_of_spark(fact)
 
 
+def test_json_export_takes_little_room(spark, scratch_dir):
+    lines = spark.range(20_000).selectExpr("id AS order_item_id", "id % 7 AS quantity", "'pending' AS order_status")
+    packed, plain = (os.path.join(scratch_dir, f"json-{name}") for name in ("packed", "plain"))
+    snapshot.write_json(lines, packed)
+    snapshot.write_json(lines, plain, compression="none")
+
+    def size(path):
+        return sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path) if name.startswith("part-"))
+
+    assert 4 * size(packed) < size(plain)
+    assert rows_of_spark(spark.read.text(packed)) == rows_of_spark(spark.read.text(plain))
+
+
 def test_metric_query_filters_sorts_and_limits(spark):
     shop = read_shop(spark, data_dir("0.01"))
     fact = models.order_lines(shop)

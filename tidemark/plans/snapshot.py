@@ -212,9 +212,12 @@ def dashboard_refresh(shop: Shop, customer_log: DataFrame | None = None) -> Data
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Write any result as JSON lines, one object per row, timestamps to the microsecond."""
-    df.write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+def write_json(df: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write any result as JSON lines, one object per row, timestamps to the microsecond.
+
+    Every line repeats all column names, so the files are compressed; ``compression="none"`` writes plain text.
+    """
+    df.write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path, compression=compression)
 
 
 # -- entry points over a data folder ------------------------------------------------------
