@@ -2,12 +2,14 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import components, decontamination, shingle_join
+from tidemark.llm.text import match_all
 
 
 def groups_by_brute_force(rows):
@@ -115,3 +117,19 @@ def test_benchmark_passages(spark):
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     ).select(F.coalesce("doc_id", F.lit(-1)), "n_words", "n_hit", "item_ids", "contaminated")
     assert sorted(map(tuple, measured.collect())) == sorted(expected)
+
+
+def test_words_are_found_quickly(spark):
+    """The same words as with the ranges that stand between them, which take several times as long to compare."""
+    ranges = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+    every = "".join(f"{chr(c)}a " for c in [*range(1, 0x3000), 0xFFFD, 0x10000, 0x10FFFF])
+    texts = spark.createDataFrame([(every,)], "text string").select(F.repeat("text", 100).alias("text")).cache()
+    texts.count()
+
+    def find(pattern):
+        begin = time.perf_counter()
+        found = texts.select(F.sha2(F.array_join(match_all(F.col("text"), pattern), " "), 256)).first()[0]
+        return found, time.perf_counter() - begin
+
+    (words, quick), (expected, slow) = (min((find(p) for _ in range(3)), key=lambda f: f[1]) for p in (decontamination.WORD, ranges))
+    assert words == expected and quick < slow

@@ -15,6 +15,8 @@ items without an id are left out; repeated rows get repeated results.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ from tidemark.sources.tables import read_table
 from tidemark.sources.workspace import shared_root
 
 WINDOW = 13
-# Letters, digits and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Letters, digits and everything beyond ASCII. Single characters are looked up in a table, ranges compared one by one.
+WORD = f"[{string.digits}{string.ascii_letters}\\x80-\\x{{10FFFF}}]+"
 # Hashes of a row's id and text, which also tell apart rows without an id or with the same one.
 TEXT_KEY = ["id_key", "text_key"]
 
