@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,19 @@ ODD_TEXTS = [
 ]
 
 
+def test_ids_are_handed_on_a_few_texts_at_a_time():
+    class Letters:
+        @staticmethod
+        def text_ids(text):
+            return np.array([ord(c) for c in text], "<u4").tobytes()
+
+    batch = pa.array(["abcde", None] * 500)
+    parts = list(sequence_packing.cut_texts(iter([batch]), Letters, room=4, end_id=1))
+    assert max(map(len, parts)) <= 250 and sum(map(len, parts)) == 1000
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in parts[0][0].as_py()] == [[97, 98, 99, 100], [101, 1]]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in parts[-1][-1].as_py()] == [[1]]
+
+
 def test_packed_texts_come_back(spark):
     from tokenizers import Tokenizer
 

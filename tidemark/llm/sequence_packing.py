@@ -23,10 +23,12 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.numbering import number_rows
+from tidemark.llm.piece_encoding import in_parts
 from tidemark.llm.scratch import Scratch
 from tidemark.sources.tables import read_table
 
@@ -88,6 +90,14 @@ class RunIds(dict):
         return b"".join(map(self.__getitem__, RUNS.findall(text)))
 
 
+def cut_texts(batches: Iterator[pa.Array], runs: RunIds, room: int, end_id: int) -> Iterator[pa.Array]:
+    """The ids of each text in pieces of ``room``, a few texts at a time, so that a worker never holds a whole batch's ids."""
+    end = np.array([end_id], "<u4").tobytes()
+    for part in in_parts(batches):
+        ids = (runs.text_ids(text.as_py() or "") + end for text in part)
+        yield pa.array([[i[at : at + 4 * room] for at in range(0, len(i), 4 * room)] for i in ids], pa.list_(pa.binary()))
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, room: int = ROOM, end_id: int = 1, text: str = "text") -> DataFrame:
     """Encode every whole text, end it with ``end_id`` and cut it into pieces of ``room`` tokens.
 
@@ -97,12 +107,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, room: int = ROOM, end_id: int
     every executor can read, of a tokenizer that drops white space.
     """
 
-    @F.pandas_udf("array<binary>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        runs, end = RunIds(tokenizer), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            ids = (runs.text_ids(t or "") + end for t in batch)
-            yield pd.Series([[i[at : at + 4 * room] for at in range(0, len(i), 4 * room)] for i in ids])
+    @F.arrow_udf("array<binary>")
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return cut_texts(batches, RunIds(tokenizer), room, end_id)
 
     others = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
     cut = docs.select(*others, F.posexplode(pieces(F.col(text))).alias("piece", "ids"))
