@@ -140,6 +140,15 @@ def test_ids_are_handed_on_a_few_texts_at_a_time():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in parts[-1][-1].as_py()] == [[1]]
 
 
+def test_words_in_capitals_take_the_ids_of_the_same_word_in_small_letters(monkeypatch):
+    runs = sequence_packing.RunIds(os.path.join(os.environ["TOKENIZER_DIR"], sequence_packing.WORD_MODEL))
+    encoded, encode_word = [], runs.encode_word
+    monkeypatch.setattr(runs, "encode_word", lambda word: encoded.append(word) or encode_word(word))
+    text = "straße river River RIVER STRAßE Ñandú"
+    assert runs.text_ids(text) == runs.encode(text)
+    assert encoded == ["straße", "river", "ñandú"]
+
+
 def test_packed_texts_come_back(spark):
     from tokenizers import Tokenizer
 

@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -46,6 +48,7 @@ WORD = re.compile(f"[{LATIN}]+")
 # Byte-level vocabularies write bytes without a printable Latin-1 character as characters from 256 on.
 UNPRINTABLE = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(UNPRINTABLE)}
+TOKEN_ID = attrgetter("id")
 
 
 class RunIds(dict):
@@ -72,12 +75,16 @@ class RunIds(dict):
 
     def encode_word(self, word: str) -> bytes:
         """The ids of a lower-case word of Latin letters, straight from the tokenizer's merges."""
-        symbols = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-        return np.array([token.id for token in self.merges.tokenize(symbols)], "<u4").tobytes()
+        symbols = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        tokens = self.merges.tokenize(symbols)
+        return struct.pack(f"<{len(tokens)}I", *map(TOKEN_ID, tokens))
 
     def __missing__(self, run: str) -> bytes:
         lower = run.lower()
-        ids = self.encode_word(lower) if self.plain_words and WORD.fullmatch(lower) else self.encode(run)
+        if self.plain_words and (lower.isascii() and lower.isalpha() or WORD.fullmatch(lower)):
+            ids = self.get(lower) or self.encode_word(lower)
+        else:
+            ids = self.encode(run)
         if len(run) <= CACHED_LENGTH:
             if len(self) >= CACHED_RUNS:
                 self.clear()
