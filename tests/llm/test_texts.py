@@ -44,6 +44,11 @@ def test_pieces_equal_the_library_and_decode_back(model_path, odd):
         assert row.restored
 
 
+def test_ids_are_saved_compactly_before_they_are_decoded(model_path, odd):
+    files = piece_encoding.encode_documents(odd, model_path).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_lattice_words_equal_the_library(spark, model_path):
     model = token_counts.load_pieces(model_path)
     words = spark.createDataFrame([("▁international",), ("▁▁x",), ("tokenization",), ("▁",), ("a",)], "word string")

@@ -107,13 +107,18 @@ class WordIds(dict):
         super().__init__(frequent)
         self.model, self.frequent = model, frequent
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= len(self.frequent) + RARE_WORDS:
+    def learn(self, words: set[str]) -> None:
+        """Encode the unknown ones of ``words`` in one call, which takes the library less time than one by one."""
+        if len(self) + len(words - self.keys()) > len(self.frequent) + RARE_WORDS:
             self.clear()
             self.update(self.frequent)
+        new = list(words - self.keys())[:RARE_WORDS]
         # The library puts a mark before a text; a line feed in front keeps it away from the word.
-        self[word] = ids = np.array(self.model.encode("\n" + word)[2:], "i4").tobytes()
-        return ids
+        for word, ids in zip(new, self.model.encode(["\n" + word for word in new], num_threads=1)):
+            self[word] = np.array(ids[2:], "i4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        return np.array(self.model.encode("\n" + word)[2:], "i4").tobytes()
 
 
 def encode_pieces(texts: DataFrame, model_path: str, text: str = "text") -> DataFrame:
@@ -135,12 +140,13 @@ def encode_pieces(texts: DataFrame, model_path: str, text: str = "text") -> Data
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids, words = WordIds(load_pieces(model_path), known.value), re.compile(WORD)
 
-        def of_text(body: str | None) -> bytes:
-            found = words.findall(SPACE + body.replace(" ", SPACE)) if body else []
-            return b"".join(map(ids.__getitem__, found))
+        def words_of(body: str | None) -> list[str]:
+            return words.findall(SPACE + body.replace(" ", SPACE)) if body else []
 
         for part in in_parts(batches):
-            encoded = [of_text(body.as_py()) for body in part]
+            found = [words_of(body.as_py()) for body in part]
+            ids.learn(set().union(*found))
+            encoded = [b"".join(map(ids.__getitem__, text)) for text in found]
             ends = np.cumsum([0, *map(len, encoded)], dtype="i4") // 4
             yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), "i4"))
 
@@ -171,11 +177,13 @@ def decode_pieces(encoded: DataFrame, model_path: str, pieces: str = "pieces") -
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """(doc_id, n_pieces, pieces, restored): ids of every text, and whether they decode to the same text.
 
-    The ids are written before they are decoded, so that a task runs one Python worker at a time.
+    The ids are written before they are decoded, so that a task runs one Python worker at a time. They take about as
+    much room as the texts, which zstd cuts by a sixth.
     """
     plain = F.replace(F.coalesce("text", F.lit("")), F.lit(SPACE), F.lit(" "))
     encoded = encode_pieces(docs.select("doc_id", "text"), model_path)
-    saved = Scratch(docs.sparkSession, "piece_encoding").save(encoded.select("doc_id", "pieces", F.sha2(plain, 256).alias("digest")))
+    encoded = encoded.select("doc_id", "pieces", F.sha2(plain, 256).alias("digest"))
+    saved = Scratch(docs.sparkSession, "piece_encoding").save(encoded, compression="zstd")
     return decode_pieces(saved, model_path).select(
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
         (F.sha2("decoded", 256) == F.col("digest")).alias("restored"),

@@ -19,7 +19,7 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str) -> None:
         self.spark, self.folder, self.numbers = spark, new_run_dir(spark, job), count(1)
 
-    def save(self, table: DataFrame) -> DataFrame:
+    def save(self, table: DataFrame, compression: str | None = None) -> DataFrame:
         path = f"{self.folder}/{next(self.numbers)}"
-        table.write.parquet(path)
+        table.write.parquet(path, compression=compression)
         return self.spark.read.schema(table.schema).parquet(path)
