@@ -49,6 +49,16 @@ def test_ids_are_saved_compactly_before_they_are_decoded(model_path, odd):
     assert files and all(name.endswith(".zstd.parquet") for name in files)
 
 
+def test_more_rare_words_than_are_kept_equal_the_library(model_path, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "RARE_WORDS", 2)
+    model = token_counts.load_pieces(model_path)
+    ids = piece_encoding.WordIds(model, {})
+    for words in (["▁one", "▁two", "▁three"], ["▁two", "▁four"], ["▁five"]):
+        ids.learn(set(words))
+        assert len(ids) <= 2
+        assert np.frombuffer(b"".join(map(ids.__getitem__, words)), "i4").tolist() == model.encode("".join(words).replace("▁", " ")[1:])
+
+
 def test_lattice_words_equal_the_library(spark, model_path):
     model = token_counts.load_pieces(model_path)
     words = spark.createDataFrame([("▁international",), ("▁▁x",), ("tokenization",), ("▁",), ("a",)], "word string")
